@@ -42,6 +42,20 @@ def validate_batch(batch: DataFrame, key: str | list[str], columns: list[str] |
         raise BatchRejected("batch repeats a key")
 
 
+def guard_keys(batch: DataFrame, key: str | list[str]) -> DataFrame:
+    """``batch`` unchanged, except that evaluating a row with a null key fails the job.
+
+    Writing a guarded batch therefore checks it in the same pass: a null key
+    aborts the write before its commit, and no separate validation job runs.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    for k in keys:
+        batch = batch.withColumn(
+            k, F.when(F.col(k).isNull(), F.raise_error(F.lit(f"batch has a null {k}"))).otherwise(F.col(k))
+        )
+    return batch
+
+
 def upsert(existing: DataFrame, batch: DataFrame, key: str | list[str]) -> DataFrame:
     """Stored rows without a batch key, plus every batch row (columns by name)."""
     keys = [key] if isinstance(key, str) else list(key)

@@ -15,7 +15,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "
     and notebooks. AQE is on so that shuffle partitions coalesce and skewed
     join partitions split at run time; the UI is off; clocks are UTC.
     """
-    return (
+    session = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -28,6 +28,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
+    session.sparkContext.setLogLevel("ERROR")
+    return session
 
 
 def storage_root(spark: SparkSession) -> str:

@@ -52,10 +52,24 @@ class VersionedTable:
         self.path = path.rstrip("/")
         self.key = [key] if isinstance(key, str) else (list(key) if key else None)
         self.compact_every = compact_every
+        self._log: list[Commit] | None = None
 
     # -- log -------------------------------------------------------------
+    def refresh(self) -> None:
+        """Forget the cached log, e.g. after another job wrote to the table."""
+        self._log = None
+
     def commits(self) -> list[Commit]:
-        """Committed versions in order (the log is a handful of tiny JSON files)."""
+        """Committed versions in order (the log is a handful of tiny JSON files).
+
+        The log is read once and then kept up to date by this object's own
+        commits; call ``refresh`` to see commits made elsewhere.
+        """
+        if self._log is None:
+            self._log = self._read_log()
+        return list(self._log)
+
+    def _read_log(self) -> list[Commit]:
         try:
             log = (
                 self.spark.read.schema(COMMIT_SCHEMA)
@@ -107,6 +121,7 @@ class VersionedTable:
             [(version, kind, data_path, batch_id, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA
         )
         record.coalesce(1).write.mode("errorifexists").json(f"{self.path}/_commits/{version:012d}")
+        self._log = commits + [Commit(version, kind, data_path, batch_id)]
         return version
 
     def replace(self, df: DataFrame, batch_id: int | None = None) -> int:

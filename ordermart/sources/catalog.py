@@ -58,8 +58,16 @@ class ShopSources:
         self.names = dict(PHYSICAL_NAMES if names is None else names)
 
     def identifier(self, name: str) -> str:
+        """Physical identifier of a logical name; an identifier maps to itself."""
         return self.names.get(name, name)
 
+    def logical(self, name: str) -> str:
+        """Logical name of an identifier; a logical name maps to itself."""
+        for logical, identifier in self.names.items():
+            if identifier == name:
+                return logical
+        return name
+
     def path(self, name: str) -> str:
         if self.root is None:
             raise ValueError("catalog sources have no path")
