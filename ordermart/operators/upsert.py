@@ -57,8 +57,16 @@ def guard_keys(batch: DataFrame, key: str | list[str]) -> DataFrame:
 
 
 def upsert(existing: DataFrame, batch: DataFrame, key: str | list[str]) -> DataFrame:
-    """Stored rows without a batch key, plus every batch row (columns by name)."""
+    """Stored rows without a batch key, plus every batch row (columns by name).
+
+    Keys compare null-safely, so a key column that may be null (a window
+    of orders without a store, say) is replaced like any other key.
+    """
     keys = [key] if isinstance(key, str) else list(key)
-    sent = broadcast_if_bounded(batch.select(*keys).distinct())
-    kept = existing.join(sent, keys, "left_anti")
+    sent = batch.select(*[F.col(k).alias(f"_sent_{k}") for k in keys]).distinct()
+    match = None
+    for k in keys:
+        cond = F.col(k).eqNullSafe(F.col(f"_sent_{k}"))
+        match = cond if match is None else match & cond
+    kept = existing.join(broadcast_if_bounded(sent), match, "left_anti")
     return kept.unionByName(batch.select(*existing.columns))

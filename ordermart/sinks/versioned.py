@@ -87,10 +87,25 @@ class VersionedTable:
     def applied_batches(self) -> set[int]:
         return {c.batch_id for c in self.commits() if c.batch_id is not None}
 
+    def version_of_batch(self, batch_id: int) -> int | None:
+        """The version that committed ``batch_id``, if any."""
+        found = [c.version for c in self.commits() if c.batch_id == batch_id]
+        return found[0] if found else None
+
+    def latest_version(self) -> int | None:
+        commits = self.commits()
+        return commits[-1].version if commits else None
+
     # -- reading ---------------------------------------------------------
-    def read(self) -> DataFrame:
-        """The current version: the last snapshot with later deltas applied by key."""
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as of ``version`` (default: the latest).
+
+        That is the last snapshot at or before it, with the later deltas up
+        to it applied by key.
+        """
         commits = self.commits()
+        if version is not None:
+            commits = [c for c in commits if c.version <= version]
         snapshots = [i for i, c in enumerate(commits) if c.kind == SNAPSHOT]
         if not snapshots:
             raise FileNotFoundError(f"no committed version at {self.path}")
