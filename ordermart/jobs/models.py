@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,27 +20,41 @@ CONSTANT_COLUMN_NAME = "column_to_be_deleted"
 CONSTANT_COLUMN_VALUE = "jaffle_shop"
 
 
-@dataclass
 class Staged:
-    customers: DataFrame
-    orders: DataFrame
-    items: DataFrame
-    products: DataFrame
-    stores: DataFrame
-    supplies: DataFrame
+    """The six staged relations, each read and staged on first use."""
+
+    def __init__(self, spark: SparkSession, source_dir: str | None, now: dt.datetime | None = None):
+        self.sources = ShopSources(spark, source_dir)
+        self.now = now
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return s.stg_customers(self.sources.raw("customers"))
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return s.stg_orders(self.sources.raw("orders"), self.now)
+
+    @cached_property
+    def items(self) -> DataFrame:
+        return s.stg_order_items(self.sources.raw("items"))
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return s.stg_products(self.sources.raw("products"))
+
+    @cached_property
+    def stores(self) -> DataFrame:
+        return s.stg_stores(self.sources.raw("stores"))
+
+    @cached_property
+    def supplies(self) -> DataFrame:
+        return s.stg_supplies(self.sources.raw("supplies"))
 
 
 def stage(spark: SparkSession, source_dir: str | None, now: dt.datetime | None = None) -> Staged:
-    """Stage all six raw tables (``source_dir=None`` reads the session catalog)."""
-    src = ShopSources(spark, source_dir)
-    return Staged(
-        customers=s.stg_customers(src.raw("customers")),
-        orders=s.stg_orders(src.raw("orders"), now),
-        items=s.stg_order_items(src.raw("items")),
-        products=s.stg_products(src.raw("products")),
-        stores=s.stg_stores(src.raw("stores")),
-        supplies=s.stg_supplies(src.raw("supplies")),
-    )
+    """Stage the raw tables (``source_dir=None`` reads the session catalog)."""
+    return Staged(spark, source_dir, now)
 
 
 # -- staging -------------------------------------------------------------

@@ -60,12 +60,17 @@ def join_items_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 def join_items_products(items: DataFrame, products: DataFrame) -> DataFrame:
     """Each item with the ``product_price`` of every matching product row."""
-    return star_extend(items, broadcast_if_bounded(products.select("product_id", "product_price")), "product_id", ["product_price"])
+    prices = products.select("product_id", "product_price")
+    return star_extend(items, broadcast_if_bounded(prices, probe=products), "product_id", ["product_price"])
 
 
-def join_items_supply_cost(items: DataFrame, costs: DataFrame) -> DataFrame:
-    """Each item with the summed ``supply_cost`` of its product id."""
-    return star_extend(items, broadcast_if_bounded(costs), "product_id", ["supply_cost"])
+def join_items_supply_cost(items: DataFrame, costs: DataFrame, supplies: DataFrame | None = None) -> DataFrame:
+    """Each item with the summed ``supply_cost`` of its product id.
+
+    ``supplies``, when given, is the table ``costs`` was aggregated from; its
+    row count bounds the costs, so the broadcast check scans it instead.
+    """
+    return star_extend(items, broadcast_if_bounded(costs, probe=supplies), "product_id", ["supply_cost"])
 
 
 def int_order_items(
@@ -85,7 +90,7 @@ def int_order_items(
     costs = supply_cost_by_product(supplies, supply_key)
     joined = join_items_orders(items, orders)
     joined = join_items_products(joined, products)
-    joined = join_items_supply_cost(joined, costs)
+    joined = join_items_supply_cost(joined, costs, supplies)
     return joined.select(*INT_ORDER_ITEMS_COLUMNS)
 
 

@@ -40,7 +40,7 @@ def clean_text(col: str) -> F.Column:
 def order_subtotal_reconciliation(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Each current order's subtotal against the summed list prices of its items."""
     cur = current_orders(orders).select(F.col("id").alias("order_id"), "subtotal")
-    priced = unique_items(items).join(broadcast_if_bounded(product_prices(products)), "sku", "left")
+    priced = unique_items(items).join(broadcast_if_bounded(product_prices(products), probe=products), "sku", "left")
     per_order = priced.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("item_count"),
         F.count(F.when(F.col("price").isNull(), 1)).alias("unpriced_items"),
@@ -68,7 +68,7 @@ def store_daily_revenue(orders: DataFrame, stores: DataFrame) -> DataFrame:
             F.sum("order_total").alias("order_total"),
         )
     )
-    names = broadcast_if_bounded(stores.select(F.col("id").alias("store_id"), F.col("name").alias("store_name")))
+    names = broadcast_if_bounded(stores.select(F.col("id").alias("store_id"), F.col("name").alias("store_name")), probe=stores)
     return daily.join(names, "store_id", "left").select(
         "store_id", "order_date", "store_name", "orders", "subtotal", "tax_paid", "order_total"
     )
@@ -92,7 +92,7 @@ def revenue_by_product_type(items: DataFrame, orders: DataFrame, products: DataF
         F.min("price").alias("price"),
         F.min(clean_text("type")).alias("product_type"),
     )
-    joined = unique_items(items).join(months, "order_id").join(broadcast_if_bounded(catalog), "sku")
+    joined = unique_items(items).join(months, "order_id").join(broadcast_if_bounded(catalog, probe=products), "sku")
     return joined.groupBy("product_type", "month").agg(
         F.count_distinct("id").alias("units"),
         F.sum("price").alias("revenue"),
@@ -245,7 +245,7 @@ def product_sku_conflicts(products: DataFrame, items: DataFrame) -> DataFrame:
         .where(F.col("product_rows") >= 2)
     )
     hits = (
-        items.join(broadcast_if_bounded(repeated.select("sku")), "sku", "left_semi")
+        items.join(broadcast_if_bounded(repeated.select("sku"), probe=products), "sku", "left_semi")
         .groupBy("sku")
         .agg(F.count(F.lit(1)).alias("item_rows"))
     )
@@ -256,7 +256,7 @@ def product_sku_conflicts(products: DataFrame, items: DataFrame) -> DataFrame:
 
 def supply_code_collisions(supplies: DataFrame, products: DataFrame, items: DataFrame) -> DataFrame:
     """Supply ids equal to a product code: their summed cost and the item rows they reach."""
-    codes = broadcast_if_bounded(products.select(F.col("sku").alias("supply_id")).distinct())
+    codes = broadcast_if_bounded(products.select(F.col("sku").alias("supply_id")).distinct(), probe=products)
     colliding = (
         supplies.select(F.col("id").alias("supply_id"), "cost")
         .join(codes, "supply_id", "left_semi")
@@ -265,7 +265,7 @@ def supply_code_collisions(supplies: DataFrame, products: DataFrame, items: Data
     )
     hits = (
         items.select(F.col("sku").alias("supply_id"))
-        .join(broadcast_if_bounded(colliding.select("supply_id")), "supply_id", "left_semi")
+        .join(broadcast_if_bounded(colliding.select("supply_id"), probe=supplies), "supply_id", "left_semi")
         .groupBy("supply_id")
         .agg(F.count(F.lit(1)).alias("item_rows"))
     )
@@ -338,7 +338,7 @@ def change_batch_summary(changes: DataFrame, orders: DataFrame) -> DataFrame:
 
 def store_tax_check(orders: DataFrame, stores: DataFrame) -> DataFrame:
     """Per store and month: tax collected against subtotal times the store's rate."""
-    rates = broadcast_if_bounded(stores.select(F.col("id").alias("store_id"), "tax_rate"))
+    rates = broadcast_if_bounded(stores.select(F.col("id").alias("store_id"), "tax_rate"), probe=stores)
     joined = current_orders(orders).join(rates, "store_id")
     expected = round_half_away(F.col("subtotal") * exact_decimal("tax_rate", 20, 10))
     out = joined.groupBy("store_id", month_start("ordered_at").alias("month")).agg(
@@ -352,7 +352,7 @@ def store_tax_check(orders: DataFrame, stores: DataFrame) -> DataFrame:
 def orphan_order_items(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Items whose order or product cannot be found, with which one is missing."""
     known_orders = orders.select(F.col("id").alias("order_id")).distinct().withColumn("_order", F.lit(True))
-    known_skus = broadcast_if_bounded(products.select("sku").distinct().withColumn("_product", F.lit(True)))
+    known_skus = broadcast_if_bounded(products.select("sku").distinct().withColumn("_product", F.lit(True)), probe=products)
     joined = items.select("id", "order_id", "sku").join(known_orders, "order_id", "left").join(known_skus, "sku", "left")
     flagged = joined.select(
         "id",
@@ -390,7 +390,7 @@ def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFra
 
 def orders_before_store_opened(orders: DataFrame, stores: DataFrame) -> DataFrame:
     """Order rows dated before their store's opening day, with the days early."""
-    opened = broadcast_if_bounded(stores.select(F.col("id").alias("store_id"), "opened_at"))
+    opened = broadcast_if_bounded(stores.select(F.col("id").alias("store_id"), "opened_at"), probe=stores)
     joined = orders.select("id", "store_id", "ordered_at").join(opened, "store_id")
     day = F.to_date("ordered_at")
     return joined.where(day < F.col("opened_at")).select(
