@@ -10,10 +10,10 @@ totals before the customer roll-up), which keeps the shuffled data small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.functions import customer_type
+from ordermart.functions import customer_type, repeat_buyer_flag
 from ordermart.operators.joins import broadcast_if_bounded, star_extend
 
 INT_ORDER_ITEMS_COLUMNS = [
@@ -135,6 +135,36 @@ def join_orders_items(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     return base.join(totals, "order_id", "left").withColumn("item_rows", F.coalesce("item_rows", F.lit(0)))
 
 
+def customer_order_count(order_id: str = "order_id") -> Column:
+    """Exact distinct orders, as ``count_lifetime_orders``."""
+    return F.count_distinct(F.col(order_id)).alias("count_lifetime_orders")
+
+
+def customer_first_last_order(ordered_at: str = "ordered_at") -> list[Column]:
+    """``first_ordered_at`` and ``last_ordered_at``."""
+    return [F.min(ordered_at).alias("first_ordered_at"), F.max(ordered_at).alias("last_ordered_at")]
+
+
+def customer_spend_pretax(items_price: str = "items_price") -> Column:
+    """Summed item list prices (not the order subtotal), as ``lifetime_spend_pretax``."""
+    return F.sum(items_price).alias("lifetime_spend_pretax")
+
+
+def customer_lifetime_spend(spend: str = "per_item") -> Column:
+    """Summed order totals, as ``lifetime_spend``.
+
+    ``per_item`` counts an order once per joined item row (once when it has
+    none), as summing over the order-item join does; ``per_order`` counts
+    each order row once.
+    """
+    if spend not in SPEND_MODES:
+        raise ValueError(f"spend must be one of {SPEND_MODES}")
+    total = F.col("order_total")
+    if spend == "per_item":
+        total = total * F.greatest(F.col("item_rows"), F.lit(1))
+    return F.sum(total).alias("lifetime_spend")
+
+
 def customer_order_summary(orders: DataFrame, order_items: DataFrame, spend: str = "per_item") -> DataFrame:
     """Lifetime measures per customer id of the orders, guests and unknown ids included.
 
@@ -143,21 +173,13 @@ def customer_order_summary(orders: DataFrame, order_items: DataFrame, spend: str
     over the order-item join gives; ``"per_order"`` sums each order row once.
     The order count is an exact distinct count.
     """
-    if spend not in SPEND_MODES:
-        raise ValueError(f"spend must be one of {SPEND_MODES}")
     rows = join_orders_items(orders, order_items)
-    if spend == "per_item":
-        total = F.col("order_total") * F.greatest(F.col("item_rows"), F.lit(1))
-    else:
-        total = F.col("order_total")
-    count = F.count_distinct("order_id")
     return rows.groupBy("customer_id").agg(
-        count.alias("count_lifetime_orders"),
-        (count > 1).alias("is_repeat_buyer"),
-        F.min("ordered_at").alias("first_ordered_at"),
-        F.max("ordered_at").alias("last_ordered_at"),
-        F.sum("items_price").alias("lifetime_spend_pretax"),
-        F.sum(total).alias("lifetime_spend"),
+        customer_order_count(),
+        repeat_buyer_flag().alias("is_repeat_buyer"),
+        *customer_first_last_order(),
+        customer_spend_pretax(),
+        customer_lifetime_spend(spend),
     )
 
 

@@ -6,6 +6,7 @@ from ordermart.sources.catalog import (
     MissingColumnsError,
     ShopSources,
     literal_rows,
+    model_scan,
     read_listed,
     source_scan,
 )
@@ -16,6 +17,7 @@ __all__ = [
     "MissingColumnsError",
     "ShopSources",
     "literal_rows",
+    "model_scan",
     "read_listed",
     "source_scan",
 ]
