@@ -14,13 +14,14 @@ def _nearest_roots(work: WorkTables, name: str, links: DataFrame) -> DataFrame:
     return links.join(smallest, "a").withColumn("root", F.least("a", "root"))
 
 
-def components(work: WorkTables, links: DataFrame) -> DataFrame:
+def components(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node it is linked to, for every node in ``links`` (a, b).
 
     Each round hangs the larger neighbours of a node, then the smaller ones,
     on the smallest neighbour, until nothing changes. Depth halves at least
     each time, so rounds grow with the logarithm of the longest chain.
     """
+    work = WorkTables(links.sparkSession, "components")
     edges = work.write("links0", links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
     state, turn = None, 0
     while True:

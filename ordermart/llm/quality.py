@@ -24,12 +24,12 @@ from ordermart.llm.common import read_table
 # Hashed features, and the number of texts on which the scorer is trained.
 FEATURES, SAMPLE = 4096, 4000
 # Texts with at least this probability of being clean are kept.
-KEEP_FROM = 0.5
+KEEP_FROM = 0.3
 # A check calls at most this share of clean texts junk; without that prior, rare kinds of junk pass for errors.
 FALSE_ALARMS = 0.001
-# Kinds of bytes: letters (and all bytes of non-ASCII characters), capitals, white space, the rest.
+# Kinds of bytes: small letters, digits (and all bytes of non-ASCII characters), capitals, white space, the rest.
 _KINDS = np.full(256, 3, np.uint8)
-_KINDS[[*range(97, 123), *range(128, 256)]] = 0
+_KINDS[[*range(48, 58), *range(97, 123), *range(128, 256)]] = 0
 _KINDS[65:91] = 1
 _KINDS[[32, *range(9, 14)]] = 2
 
