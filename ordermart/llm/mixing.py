@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 from collections import deque
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,8 +25,8 @@ from ordermart.llm.common import WorkTables, free_name, read_table, small_table,
 ORDER_BITS, LEVEL_BITS = 60, 12
 # A stretch of the order with at most so many documents is settled document by document.
 SETTLE_ROWS = 20_000
-# Documents passed over, because they no longer fit, before a pattern's share counts as filled.
-PASSED_OVER = 24
+# Single documents picked to fill what is left after the last stretch.
+FILLERS = 12
 # Parts into which a copy is split for the flow; each part costs more than the one before.
 COPY_PARTS = 4
 
@@ -108,22 +109,23 @@ def _path_to_quota(start: int, flow: list[dict], left: dict, users: dict) -> lis
 
 
 def _fill(rows: pd.DataFrame) -> pd.DataFrame:
-    """Ranges of the order that fill one pattern's rest: whatever still fits is taken, in order."""
+    """Ranges of the order that fill one pattern's rest: all up to the first document that doesn't fit,
+    then the largest that still fit, one by one."""
     rows = rows.sort_values("place")
-    left, start, last, passed, ranges = int(rows["rest"].iloc[0]), None, None, 0, []
-    for place, words in zip(rows["place"], rows["words"], strict=True):
-        if words <= left:
-            left -= words
-            start, last = (place if start is None else start), place
-            continue
-        if start is not None:
-            ranges.append((start, last))
-            start = None
-        passed += 1
-        if passed == PASSED_OVER:
+    place, words, left = rows["place"].to_numpy(), rows["words"].to_numpy(), int(rows["rest"].iloc[0])
+    whole = int(np.searchsorted(np.cumsum(words), left, "right"))
+    ranges = [(place[0], place[whole - 1])] if whole else []
+    left -= int(words[:whole].sum())
+    place, words = place[whole:], words[whole:]
+    for _ in range(FILLERS):
+        fits = np.where(words <= left, words, 0)
+        if not fits.any():
             break
-    if start is not None:
-        ranges.append((start, last))
+        best = int(fits.argmax())
+        ranges.append((place[best], place[best]))
+        left -= int(words[best])
+        words = np.delete(words, best)
+        place = np.delete(place, best)
     return pd.DataFrame({"pattern": rows["pattern"].iloc[0], "first": [r[0] for r in ranges], "last": [r[1] for r in ranges]}, dtype=object)
 
 

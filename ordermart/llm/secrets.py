@@ -8,8 +8,7 @@ from Spark SQL expressions; a model is one array of transition scores.
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +28,8 @@ THRESHOLD = 0.5
 SAMPLE = 3_000
 # Characters are printable ASCII, numbered from 0; all others share a number.
 SYMBOLS = 96
+# Weight, in transitions, of single characters' frequencies after each character.
+BACKOFF = 10.0
 PLACEHOLDER = "[secret]"
 
 
@@ -49,19 +50,21 @@ def train_models(samples: DataFrame, value: str = "value", random: str = "random
     """Scores of all character transitions: log P(random) - log P(ordinary).
 
     ``samples`` has strings and whether they are random. Null labels and
-    strings of under two characters don't count; each transition starts with
-    a count of one half. Without samples all scores are 0.
+    strings of under two characters don't count. Rare transitions fall back on
+    how often their second character occurs. Without samples all scores are 0.
     """
     pairs = samples.where((F.length(value) > 1) & F.col(random).isNotNull()).select(
         F.col(random).cast("boolean").alias("random"), F.explode(_transitions(F.col(value))).alias("pair")
     )
     counts = pairs.groupBy("pair").agg(F.count_if("random").alias("yes"), F.count_if(~F.col("random")).alias("no")).collect()
-    table = {bool_: [[0.5] * SYMBOLS for _ in range(SYMBOLS)] for bool_ in (True, False)}
-    for r in counts:
-        table[True][r.pair // SYMBOLS][r.pair % SYMBOLS] += r.yes
-        table[False][r.pair // SYMBOLS][r.pair % SYMBOLS] += r.no
-    log = {k: [[math.log(n / sum(row)) for n in row] for row in t] for k, t in table.items()}
-    return [a - b for x, y in zip(log[True], log[False], strict=True) for a, b in zip(x, y, strict=True)]
+    log = []
+    for seen in ("yes", "no"):
+        table = np.zeros((SYMBOLS, SYMBOLS))
+        for r in counts:
+            table[r.pair // SYMBOLS, r.pair % SYMBOLS] = r[seen]
+        single = table.sum(axis=0) + 0.5
+        log.append(np.log((table + BACKOFF * single / single.sum()) / (table.sum(axis=1, keepdims=True) + BACKOFF)))
+    return (log[0] - log[1]).ravel().tolist()
 
 
 def _spans(text: Column, pattern: str, kind: str, keep=None) -> Column:
