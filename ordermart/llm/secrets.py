@@ -40,10 +40,10 @@ def _symbol(char: Column) -> Column:
 
 def _transitions(text: Column) -> Column:
     """Numbers of a string's character pairs."""
-    return F.transform(
-        F.sequence(F.lit(1), F.length(text) - 1),
-        lambda i: _symbol(F.substring(text, i, F.lit(1))) * SYMBOLS + _symbol(F.substring(text, i + 1, F.lit(1))),
-    )
+    symbols = F.transform(F.split(text, ""), _symbol)
+    following = F.slice(symbols, F.lit(2), F.greatest(F.size(symbols) - 1, F.lit(0)))
+    pairs = F.zip_with(symbols, following, lambda a, b: a * SYMBOLS + b)
+    return F.filter(pairs, lambda pair: pair.isNotNull())
 
 
 def train_models(samples: DataFrame, value: str = "value", random: str = "random") -> list[float]:
