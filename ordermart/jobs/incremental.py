@@ -30,13 +30,13 @@ def orders_upsert(spark: SparkSession, source_dir: str, batch_id: int = 1, targe
     """
     src = ShopSources(spark, source_dir)
     raw = src.raw("orders")
-    table = VersionedTable(spark, target or new_run_path(spark, "orders_upsert"))
+    table = VersionedTable(spark, target or new_run_path(spark, "orders_upsert"), key="id")
     if not table.exists():
         table.replace(raw)
     stored = table.read()
     batch = inc.change_batch(src.raw("order_changes"), batch_id, stored.columns)
     validate_batch(batch, "id", list(stored.columns))
-    table.replace(inc.merge_changes(stored, batch, "id"), batch_id=batch_id)
+    table.merge(batch, batch_id=batch_id)
     return table.read()
 
 
@@ -52,7 +52,9 @@ def load_orders_table(
     Each batch is one atomic delta commit that records its batch id, so a
     rerun skips what is committed and resumes at the first batch that is
     not. A batch is one row per order id by construction; a null id fails
-    its write, so nothing of that batch is committed. ``on_batch(batch_id, before, batch)`` is called before each commit.
+    its write, so nothing of that batch is committed. A table that already
+    holds later batches is returned as it was after ``last_batch``.
+    ``on_batch(batch_id, before, batch)`` is called before each commit.
     """
     src = ShopSources(spark, source_dir)
     if not table.exists():
@@ -66,7 +68,7 @@ def load_orders_table(
         if on_batch is not None:
             on_batch(batch_id, table.read(), batch)
         table.merge(batch, batch_id=batch_id)
-    return table.read()
+    return table.read(table.version_of_batch(last_batch))
 
 
 def orders_incremental_load(
@@ -82,10 +84,11 @@ def dim_customers_after_changes(
 ) -> DataFrame:
     """The customer dimension on the orders table after the change batches.
 
-    The dimension is built once on the initial orders table. After the
-    batches are merged, only customers whose orders changed (their old and
-    new owners) are recomputed, and the result is written as a new version
-    of the dimension table.
+    The dimension is built once on the initial orders table. Each of its
+    versions records the batch that it reflects. A run starts from the newest
+    one up to ``last_batch`` and recomputes only customers whose orders the
+    later batches changed (their old and new owners), also when a former run
+    merged those batches but stopped before it refreshed the dimension.
     """
     root = target or new_run_path(spark, "dim_customers_after_changes")
     src = ShopSources(spark, source_dir)
@@ -96,19 +99,23 @@ def dim_customers_after_changes(
     products = s.stg_products(src.raw("products"))
     supplies = s.stg_supplies(src.raw("supplies"))
 
-    base = load_orders_table(spark, source_dir, orders_table, last_batch=0)
     if not dim_table.exists():
-        base_items = m.int_order_items(items, base, products, supplies)
-        dim_table.replace(m.dim_customers(customers, base, base_items))
+        first = load_orders_table(spark, source_dir, orders_table, last_batch=0)
+        dim_table.replace(m.dim_customers(customers, first, m.int_order_items(items, first, products, supplies)), batch_id=0)
+    reflected = max(b for b in dim_table.applied_batches() if b <= last_batch)
+    known = dim_table.read(dim_table.version_of_batch(reflected))
+    if reflected == last_batch:
+        return known
+    base = load_orders_table(spark, source_dir, orders_table, last_batch=reflected)
 
     sent = (
         src.raw("order_changes")
-        .where((F.col("batch_id") >= 1) & (F.col("batch_id") <= last_batch))
+        .where((F.col("batch_id") > reflected) & (F.col("batch_id") <= last_batch))
         .transform(inc.as_order_table)
     )
     touched = inc.touched_customers(base, sent)
     orders = load_orders_table(spark, source_dir, orders_table, last_batch)
-    refreshed = inc.refresh_dim_customers(dim_table.read(), touched, customers, orders, items, products, supplies)
+    refreshed = inc.refresh_dim_customers(known, touched, customers, orders, items, products, supplies)
     dim_table.replace(refreshed, batch_id=last_batch)
     return dim_table.read()
 

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from ordermart.operators.quality import check_unique, constant_column, inject_duplicates
 from ordermart.plans import models as m
 from ordermart.plans import staging as s
-from ordermart.session import new_run_path
+from ordermart.session import new_run_path, storage_root
 from ordermart.sinks import VersionedTable, materialize_table, materialize_view, small_incremental
 from ordermart.sources import ShopSources
 
 # The dormant staging column of the order fact and its value.
 CONSTANT_COLUMN_NAME = "column_to_be_deleted"
-CONSTANT_COLUMN_VALUE = "jaffle_shop"
+CONSTANT_COLUMN_VALUE = "shop"
 
 
 class Staged:
@@ -170,7 +170,7 @@ def duplicate_injection_test(spark: SparkSession, source_dir: str, item_id: str
     """
     items = int_order_items(spark, source_dir)
     if item_id is None:
-        item_id = ShopSources(spark, source_dir).raw("items").agg(F.min("id")).first()[0]
+        item_id = ShopSources(spark, source_dir).raw("items").agg(F.min("id")).scalar()
     return check_unique(inject_duplicates(items, "order_item_id", item_id), "order_item_id")
 
 
@@ -180,18 +180,14 @@ def order_items_table(spark: SparkSession, source_dir: str, target: str | None =
     return materialize_table(int_order_items(spark, source_dir), table)
 
 
-def marts_from_stored_items(spark: SparkSession, source_dir: str, stored_items: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Order fact and customer dimension built on a stored order-item table."""
-    st = stage(spark, source_dir)
-    fct = m.fct_orders(st.orders, stored_items)
-    return fct, m.dim_customers(st.customers, fct, stored_items)
-
-
 def build_models(spark: SparkSession, source_dir: str | None, incremental_target: str | None = None) -> DataFrame:
     """Build and publish every model, update ``small_incremental``, return the customer dimension.
 
     The six staged relations and the three models are published as session
-    views under their model names, so a later read recomputes them.
+    views under their model names, so a later read recomputes them. The
+    order items are stored first, because both marts read them.
+    ``small_incremental`` lives in one place per storage folder (or in
+    ``incremental_target``), so each run updates what the last one left.
     """
     st = stage(spark, source_dir)
     views = {
@@ -203,16 +199,15 @@ def build_models(spark: SparkSession, source_dir: str | None, incremental_target
         "stg_supplies": st.supplies,
     }
     published = {name: materialize_view(df, name) for name, df in views.items()}
-    items = materialize_view(
-        m.int_order_items(
-            published["stg_order_items"], published["stg_orders"], published["stg_products"], published["stg_supplies"]
-        ),
-        "int_order_items",
+    joined = m.int_order_items(
+        published["stg_order_items"], published["stg_orders"], published["stg_products"], published["stg_supplies"]
     )
+    stored = materialize_table(joined, VersionedTable(spark, new_run_path(spark, "int_order_items")))
+    items = materialize_view(stored, "int_order_items")
     fct = materialize_view(m.fct_orders(published["stg_orders"], items), "fct_orders")
     dim = materialize_view(m.dim_customers(published["stg_customers"], fct, items), "dim_customers")
-    target = VersionedTable(spark, incremental_target or new_run_path(spark, "small_incremental"), key="id")
-    small_incremental(spark, target)
+    target = VersionedTable(spark, incremental_target or f"{storage_root(spark)}/ordermart/small_incremental", key="id")
+    materialize_view(small_incremental(spark, target), "small_incremental")
     return dim
 
 

@@ -90,7 +90,8 @@ def order_amount_check(spark: SparkSession, source_dir: str, target: str | None
 
     The split is one write partitioned by ``valid``: ``<target>/valid=true``
     is the clean table and ``<target>/valid=false`` the quarantine. The
-    returned rows are read back from that write, so the check runs once.
+    returned rows are read back from that write, so the check runs once. An
+    existing ``target`` is never overwritten: each run needs a new one.
     """
     path = target or new_run_path(spark, "order_amount_check")
     checked = amount_check(ShopSources(spark, source_dir).raw("orders"))

@@ -1,48 +1,15 @@
 """Join helpers.
 
-Joins between two growing tables are left to Catalyst and AQE (a shuffle join
-whose skewed partitions AQE splits). A side is broadcast only after its row
-count has been shown to be under a limit; beyond the limit the plain join is
-used, so a catalog table that grows past expectations degrades to a shuffle
-instead of exhausting executor memory.
+No join forces a broadcast. Spark broadcasts a side whose size, estimated from
+its files or measured at run time, is under
+``spark.sql.autoBroadcastJoinThreshold``; beyond it a shuffle join runs, whose
+skewed partitions AQE splits. A catalog table that grows past expectations so
+costs a shuffle instead of executor memory.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Broadcast a side only when it has at most this many rows.
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
-# Outcomes of size checks, by the checked plan's semantic hash. Inputs are
-# read-only tables and versioned tables never rewrite a path, so a plan that
-# was small stays small for the life of the session.
-_BOUND_CACHE: dict[tuple[str, int, int], bool] = {}
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows.
-
-    Reads at most ``max_rows + 1`` rows, so the check stays cheap even when
-    the answer is no; the answer is remembered for the session.
-    """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
-    if key not in _BOUND_CACHE:
-        _BOUND_CACHE[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _BOUND_CACHE[key]
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, probe: DataFrame | None = None) -> DataFrame:
-    """``broadcast(df)`` when its size is proven small, else ``df`` unchanged.
-
-    ``probe`` is a cheaper plan with at least as many rows as ``df`` (the
-    scan under an aggregation or projection, say); the bound is checked on
-    it instead, which avoids running the aggregation twice.
-    """
-    return F.broadcast(df) if has_at_most(df if probe is None else probe, max_rows) else df
-
 
 def star_extend(left: DataFrame, right: DataFrame, on: str | list[str], columns: list[str], how: str = "left") -> DataFrame:
     """Every column of ``left`` in its order, then ``columns`` from ``right``.

@@ -45,8 +45,13 @@ def check_unique(df: DataFrame, column: str) -> DataFrame:
 
 
 def inject_duplicates(df: DataFrame, column: str, value) -> DataFrame:
-    """Append the rows whose ``column`` equals ``value`` once more (a negative test)."""
-    return df.union(df.where(F.col(column) == F.lit(value)))
+    """The rows of ``df``, those whose ``column`` equals ``value`` twice (a negative test).
+
+    ``value`` may be a column, such as a scalar subquery. ``df`` is computed once.
+    """
+    wanted = value if isinstance(value, Column) else F.lit(value)
+    times = F.when(F.col(column) == wanted, 2).otherwise(1)
+    return df.withColumn("_time", F.explode(F.sequence(F.lit(1), times))).drop("_time")
 
 
 def key_test_counts(df: DataFrame, column: str) -> DataFrame:
@@ -100,8 +105,10 @@ def check_suite(tables: dict[str, DataFrame], checks: Iterable[tuple[str, str, s
 def _as_of_column(as_of: dt.datetime | str | None) -> Column:
     if as_of is None:
         return utc_wall_time(F.current_timestamp())
-    text = as_of.isoformat(sep=" ") if isinstance(as_of, dt.datetime) else str(as_of)
-    return F.lit(text).cast("timestamp_ntz")
+    moment = as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(str(as_of).strip())
+    if moment.tzinfo is not None:
+        moment = moment.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def loaded_at_wall_time(df: DataFrame, column: str) -> Column:

@@ -3,7 +3,7 @@
 ``upsert`` is the merge step: stored rows whose key the batch sends are
 replaced, new keys are inserted, and everything else stays. It is a left anti
 join plus a union, so it runs as one shuffle (or a broadcast of the batch
-keys when the batch is proven small) and never reads the stored table twice.
+keys when Spark finds them small) and never reads the stored table twice.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import broadcast_if_bounded
 
 
 class BatchRejected(ValueError):
@@ -63,10 +62,10 @@ def upsert(existing: DataFrame, batch: DataFrame, key: str | list[str]) -> DataF
     of orders without a store, say) is replaced like any other key.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    sent = batch.select(*[F.col(k).alias(f"_sent_{k}") for k in keys]).distinct()
+    sent = batch.select(*[F.col(k).alias(f"_sent_{k}") for k in keys])
     match = None
     for k in keys:
         cond = F.col(k).eqNullSafe(F.col(f"_sent_{k}"))
         match = cond if match is None else match & cond
-    kept = existing.join(broadcast_if_bounded(sent), match, "left_anti")
+    kept = existing.join(sent, match, "left_anti")
     return kept.unionByName(batch.select(*existing.columns))

@@ -22,8 +22,14 @@ def latest_per_key(df: DataFrame, keys: str | list[str], order_by: list[str]) ->
     return picked.select(*[F.col(c) if c in keys else F.col(f"_latest.{c}").alias(c) for c in df.columns])
 
 
-def current_orders(raw_orders: DataFrame) -> DataFrame:
-    """Per order id, the replicated row synced last (copies share id and sync time)."""
+def current_orders(raw_orders: DataFrame, *columns: str) -> DataFrame:
+    """Per order id, the replicated row synced last (copies share id and sync time).
+
+    With ``columns``, only these, the id and the sync time are read and
+    shuffled: the packed row would otherwise keep every column alive.
+    """
+    if columns:
+        raw_orders = raw_orders.select("id", "_synced_at", *columns)
     return latest_per_key(raw_orders, "id", ["_synced_at"])
 
 

@@ -37,7 +37,7 @@ def approx_distinct_customers_by_store_month(orders: DataFrame, lg_config_k: int
 def approx_order_total_quantiles(orders: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate median, 90th and 99th percentile of current order totals per store."""
     qs = F.percentile_approx("order_total", list(QUANTILES), accuracy)
-    out = current_orders(orders).groupBy("store_id").agg(F.count(F.lit(1)).alias("orders"), qs.alias("q"))
+    out = current_orders(orders, "store_id", "order_total").groupBy("store_id").agg(F.count(F.lit(1)).alias("orders"), qs.alias("q"))
     return out.select(
         "store_id",
         "orders",
@@ -53,8 +53,8 @@ def approx_top_skus(items: DataFrame, share: float = 0.01) -> DataFrame:
     Counts per code aggregate map-side, so each task sends one partial count
     per code it saw; the codes form a catalog, so this is as cheap as any
     sketch and its counts are exact. The threshold uses the total row count,
-    a single number computed first.
+    which is the sum of the same counts (rows without a code included).
     """
-    n = items.count()
-    counts = items.where(F.col("sku").isNotNull()).groupBy("sku").agg(F.count(F.lit(1)).alias("items"))
-    return counts.where(F.col("items") >= F.lit(share * n))
+    counts = items.groupBy("sku").agg(F.count(F.lit(1)).alias("items"))
+    total = counts.agg(F.sum("items")).scalar()
+    return counts.where(F.col("sku").isNotNull() & (F.col("items") >= F.lit(share) * total))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermart.operators.joins import broadcast_if_bounded
 from ordermart.operators.upsert import upsert
 from ordermart.operators.versions import current_orders, latest_changes
 from ordermart.plans import models as m
@@ -56,10 +55,9 @@ def touched_customers(before: DataFrame, sent: DataFrame) -> DataFrame:
     Both the customer an order had before and the one each sent row gives
     it: an order that moves leaves its first customer.
     """
-    ids = broadcast_if_bounded(sent.select("order_id").distinct())
-    old = before.join(ids, "order_id", "left_semi").select("customer_id")
+    old = before.join(sent.select("order_id"), "order_id", "left_semi").select("customer_id")
     new = sent.select("customer_id")
-    return old.union(new).where(F.col("customer_id").isNotNull()).distinct()
+    return old.union(new).where(F.col("customer_id").isNotNull())
 
 
 def refresh_dim_customers(
@@ -75,14 +73,14 @@ def refresh_dim_customers(
 
     Untouched rows are copied from ``dim``; the touched customers' orders
     (and only their items) are rebuilt into fresh rows, which equal what a
-    full rebuild gives them. When the touched keys are few, they are
-    broadcast, so the large orders and items tables are filtered in place
-    instead of shuffled.
+    full rebuild gives them. Spark broadcasts the touched keys while they are
+    few, so the large orders and items tables are filtered in place instead
+    of shuffled.
     """
-    keys = broadcast_if_bounded(touched.select("customer_id"))
+    keys = touched.select("customer_id")
     kept = dim.join(keys, "customer_id", "left_anti")
     their_orders = orders.join(keys, "customer_id", "left_semi")
-    their_items = items.join(broadcast_if_bounded(their_orders.select("order_id")), "order_id", "left_semi")
+    their_items = items.join(their_orders.select("order_id"), "order_id", "left_semi")
     order_items = m.int_order_items(their_items, their_orders, products, supplies)
     fresh = m.dim_customers(customers.join(keys, "customer_id", "left_semi"), their_orders, order_items)
     return kept.unionByName(fresh)

@@ -2,7 +2,7 @@
 
 Join shape: order items are the large side. Items meet orders in a shuffle
 join on ``order_id``; the product catalog and the per-product supply cost are
-fixed-size lookups, broadcast once their size is proven, so a hot product
+small lookups that Spark broadcasts by their measured size, so a hot product
 code never lands in one task. Aggregations run before joins wherever the
 result allows (supply cost per product, order cost per order, per-order item
 totals before the customer roll-up), which keeps the shuffled data small.
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermart.functions import customer_type, repeat_buyer_flag
-from ordermart.operators.joins import broadcast_if_bounded, star_extend
+from ordermart.operators.joins import star_extend
 
 INT_ORDER_ITEMS_COLUMNS = [
     "order_item_id",
@@ -61,16 +61,12 @@ def join_items_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
 def join_items_products(items: DataFrame, products: DataFrame) -> DataFrame:
     """Each item with the ``product_price`` of every matching product row."""
     prices = products.select("product_id", "product_price")
-    return star_extend(items, broadcast_if_bounded(prices, probe=products), "product_id", ["product_price"])
+    return star_extend(items, prices, "product_id", ["product_price"])
 
 
-def join_items_supply_cost(items: DataFrame, costs: DataFrame, supplies: DataFrame | None = None) -> DataFrame:
-    """Each item with the summed ``supply_cost`` of its product id.
-
-    ``supplies``, when given, is the table ``costs`` was aggregated from; its
-    row count bounds the costs, so the broadcast check scans it instead.
-    """
-    return star_extend(items, broadcast_if_bounded(costs, probe=supplies), "product_id", ["supply_cost"])
+def join_items_supply_cost(items: DataFrame, costs: DataFrame) -> DataFrame:
+    """Each item with the summed ``supply_cost`` of its product id."""
+    return star_extend(items, costs, "product_id", ["supply_cost"])
 
 
 def int_order_items(
@@ -90,7 +86,7 @@ def int_order_items(
     costs = supply_cost_by_product(supplies, supply_key)
     joined = join_items_orders(items, orders)
     joined = join_items_products(joined, products)
-    joined = join_items_supply_cost(joined, costs, supplies)
+    joined = join_items_supply_cost(joined, costs)
     return joined.select(*INT_ORDER_ITEMS_COLUMNS)
 
 

@@ -1,9 +1,9 @@
 """Reports over the raw shop tables.
 
 Most reports start from the current version of each order (the row synced
-last) or from order items with exact repeats removed. Lookups against the
-fixed-size catalog tables (products, stores, supplies) are broadcast after a
-size check; joins between growing tables are shuffle joins. Aggregations
+last) or from order items with exact repeats removed. Spark chooses each join
+by the measured size of its sides: lookups against small catalog tables
+(products, stores, supplies) become broadcasts. Aggregations
 keep map-side partial aggregation, and customer-level work first reduces
 orders to (customer, month) pairs, so one very large account cannot make a
 single task hold a third of the orders.
@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions import exact_decimal, month_start, months_between_months, round_half_away, utc_wall_time
-from ordermart.operators.joins import broadcast_if_bounded
 from ordermart.operators.versions import current_orders
 
 SECONDS_PER_DAY = 86_400
@@ -39,8 +38,8 @@ def clean_text(col: str) -> F.Column:
 
 def order_subtotal_reconciliation(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Each current order's subtotal against the summed list prices of its items."""
-    cur = current_orders(orders).select(F.col("id").alias("order_id"), "subtotal")
-    priced = unique_items(items).join(broadcast_if_bounded(product_prices(products), probe=products), "sku", "left")
+    cur = current_orders(orders, "subtotal").select(F.col("id").alias("order_id"), "subtotal")
+    priced = unique_items(items).join(product_prices(products), "sku", "left")
     per_order = priced.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("item_count"),
         F.count(F.when(F.col("price").isNull(), 1)).alias("unpriced_items"),
@@ -59,7 +58,7 @@ def order_subtotal_reconciliation(orders: DataFrame, items: DataFrame, products:
 def store_daily_revenue(orders: DataFrame, stores: DataFrame) -> DataFrame:
     """Current orders and their money per store and calendar day."""
     daily = (
-        current_orders(orders)
+        current_orders(orders, "store_id", "ordered_at", "subtotal", "tax_paid", "order_total")
         .groupBy("store_id", F.to_date("ordered_at").alias("order_date"))
         .agg(
             F.count(F.lit(1)).alias("orders"),
@@ -68,31 +67,42 @@ def store_daily_revenue(orders: DataFrame, stores: DataFrame) -> DataFrame:
             F.sum("order_total").alias("order_total"),
         )
     )
-    names = broadcast_if_bounded(stores.select(F.col("id").alias("store_id"), F.col("name").alias("store_name")), probe=stores)
+    names = stores.select(F.col("id").alias("store_id"), F.col("name").alias("store_name"))
     return daily.join(names, "store_id", "left").select(
         "store_id", "order_date", "store_name", "orders", "subtotal", "tax_paid", "order_total"
     )
 
 
 def product_demand(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Units, orders and ordering customers per product code."""
-    buyers = orders.where(F.col("customer").isNotNull()).select(F.col("id").alias("order_id"), "customer").distinct()
-    joined = unique_items(items).join(buyers, "order_id", "left")
-    return joined.groupBy("sku").agg(
-        F.count_distinct("id").alias("units"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("customer").alias("customers"),
-    )
+    """Units, orders and ordering customers per product code.
+
+    Each number is counted over its own distinct pairs, so items are not
+    repeated per number; the three sets of counts are small and are summed
+    per code, a missing code included.
+    """
+    buyers = orders.where(F.col("customer").isNotNull()).select(F.col("id").alias("order_id"), "customer")
+    baskets = items.select("sku", "order_id").distinct()
+    counted = {
+        "units": items.select("sku", F.col("id").alias("what")),
+        "orders": baskets.select("sku", F.col("order_id").alias("what")),
+        "customers": baskets.join(buyers, "order_id").select("sku", F.col("customer").alias("what")),
+    }
+    parts = [
+        pairs.distinct().groupBy("sku").agg(*[(F.count("what") if n == name else F.lit(0).cast("bigint")).alias(n) for n in counted])
+        for name, pairs in counted.items()
+    ]
+    stacked = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return stacked.groupBy("sku").agg(*[F.sum(n).alias(n) for n in counted])
 
 
 def revenue_by_product_type(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Units and list-price revenue per cleaned product category and month."""
-    months = current_orders(orders).select(F.col("id").alias("order_id"), month_start("ordered_at").alias("month"))
+    months = current_orders(orders, "ordered_at").select(F.col("id").alias("order_id"), month_start("ordered_at").alias("month"))
     catalog = products.groupBy("sku").agg(
         F.min("price").alias("price"),
         F.min(clean_text("type")).alias("product_type"),
     )
-    joined = unique_items(items).join(months, "order_id").join(broadcast_if_bounded(catalog, probe=products), "sku")
+    joined = unique_items(items).join(months, "order_id").join(catalog, "sku")
     return joined.groupBy("product_type", "month").agg(
         F.count_distinct("id").alias("units"),
         F.sum("price").alias("revenue"),
@@ -125,7 +135,7 @@ def top_products_by_units(items: DataFrame, limit: int = 10) -> DataFrame:
 def top_customers_by_spend(orders: DataFrame, customers: DataFrame, limit: int = 100) -> DataFrame:
     """The customers with the highest total over current orders, ties by id."""
     spend = (
-        current_orders(orders)
+        current_orders(orders, "customer", "order_total")
         .where(F.col("customer").isNotNull())
         .groupBy(F.col("customer").alias("customer_id"))
         .agg(F.sum("order_total").alias("spend"), F.count(F.lit(1)).alias("orders"))
@@ -143,7 +153,7 @@ def top_customers_by_spend(orders: DataFrame, customers: DataFrame, limit: int =
 
 def order_size_distribution(orders: DataFrame, items: DataFrame) -> DataFrame:
     """How many current orders have each number of distinct items."""
-    ids = current_orders(orders).select(F.col("id").alias("order_id"))
+    ids = orders.select(F.col("id").alias("order_id")).distinct()
     sizes = items.groupBy("order_id").agg(F.count_distinct("id").alias("items"))
     per_order = ids.join(sizes, "order_id", "left").select(F.coalesce("items", F.lit(0)).cast("bigint").alias("items"))
     return per_order.groupBy("items").agg(F.count(F.lit(1)).alias("orders"))
@@ -167,7 +177,7 @@ def product_pairs(items: DataFrame) -> DataFrame:
 def customer_months(orders: DataFrame) -> DataFrame:
     """Distinct (customer, month) pairs of current orders with the customer's first month."""
     pairs = (
-        current_orders(orders)
+        current_orders(orders, "customer", "ordered_at")
         .where(F.col("customer").isNotNull())
         .select("customer", month_start("ordered_at").alias("month"))
         .distinct()
@@ -189,7 +199,7 @@ def customer_cohort_retention(orders: DataFrame) -> DataFrame:
 
 def monthly_new_vs_returning(orders: DataFrame) -> DataFrame:
     """Per month: current orders, ordering customers, first-time and returning customers."""
-    per_month = current_orders(orders).groupBy(month_start("ordered_at").alias("month")).agg(
+    per_month = current_orders(orders, "ordered_at").groupBy(month_start("ordered_at").alias("month")).agg(
         F.count(F.lit(1)).alias("orders")
     )
     people = customer_months(orders).groupBy("month").agg(
@@ -208,7 +218,7 @@ def monthly_new_vs_returning(orders: DataFrame) -> DataFrame:
 def customer_order_gaps(orders: DataFrame) -> DataFrame:
     """Per customer: current orders, first and last order and mean days between orders."""
     g = (
-        current_orders(orders)
+        current_orders(orders, "customer", "ordered_at")
         .where(F.col("customer").isNotNull())
         .groupBy(F.col("customer").alias("customer_id"))
         .agg(
@@ -245,7 +255,7 @@ def product_sku_conflicts(products: DataFrame, items: DataFrame) -> DataFrame:
         .where(F.col("product_rows") >= 2)
     )
     hits = (
-        items.join(broadcast_if_bounded(repeated.select("sku"), probe=products), "sku", "left_semi")
+        items.join(repeated.select("sku"), "sku", "left_semi")
         .groupBy("sku")
         .agg(F.count(F.lit(1)).alias("item_rows"))
     )
@@ -256,7 +266,7 @@ def product_sku_conflicts(products: DataFrame, items: DataFrame) -> DataFrame:
 
 def supply_code_collisions(supplies: DataFrame, products: DataFrame, items: DataFrame) -> DataFrame:
     """Supply ids equal to a product code: their summed cost and the item rows they reach."""
-    codes = broadcast_if_bounded(products.select(F.col("sku").alias("supply_id")).distinct(), probe=products)
+    codes = products.select(F.col("sku").alias("supply_id")).distinct()
     colliding = (
         supplies.select(F.col("id").alias("supply_id"), "cost")
         .join(codes, "supply_id", "left_semi")
@@ -265,7 +275,7 @@ def supply_code_collisions(supplies: DataFrame, products: DataFrame, items: Data
     )
     hits = (
         items.select(F.col("sku").alias("supply_id"))
-        .join(broadcast_if_bounded(colliding.select("supply_id"), probe=supplies), "supply_id", "left_semi")
+        .join(colliding.select("supply_id"), "supply_id", "left_semi")
         .groupBy("supply_id")
         .agg(F.count(F.lit(1)).alias("item_rows"))
     )
@@ -338,8 +348,8 @@ def change_batch_summary(changes: DataFrame, orders: DataFrame) -> DataFrame:
 
 def store_tax_check(orders: DataFrame, stores: DataFrame) -> DataFrame:
     """Per store and month: tax collected against subtotal times the store's rate."""
-    rates = broadcast_if_bounded(stores.select(F.col("id").alias("store_id"), "tax_rate"), probe=stores)
-    joined = current_orders(orders).join(rates, "store_id")
+    rates = stores.select(F.col("id").alias("store_id"), "tax_rate")
+    joined = current_orders(orders, "store_id", "ordered_at", "subtotal", "tax_paid").join(rates, "store_id")
     expected = round_half_away(F.col("subtotal") * exact_decimal("tax_rate", 20, 10))
     out = joined.groupBy("store_id", month_start("ordered_at").alias("month")).agg(
         F.sum("subtotal").alias("subtotal"),
@@ -352,7 +362,7 @@ def store_tax_check(orders: DataFrame, stores: DataFrame) -> DataFrame:
 def orphan_order_items(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Items whose order or product cannot be found, with which one is missing."""
     known_orders = orders.select(F.col("id").alias("order_id")).distinct().withColumn("_order", F.lit(True))
-    known_skus = broadcast_if_bounded(products.select("sku").distinct().withColumn("_product", F.lit(True)), probe=products)
+    known_skus = products.select("sku").distinct().withColumn("_product", F.lit(True))
     joined = items.select("id", "order_id", "sku").join(known_orders, "order_id", "left").join(known_skus, "sku", "left")
     flagged = joined.select(
         "id",
@@ -372,7 +382,7 @@ def orders_without_customer(orders: DataFrame, customers: DataFrame) -> DataFram
     """
     cols = ["id", "customer", "ordered_at", "order_total"]
     guests = orders.where(F.col("customer").isNull()).select(*cols, F.lit("guest").alias("reason"))
-    known = customers.select(F.col("id").alias("customer")).distinct()
+    known = customers.select(F.col("id").alias("customer"))
     unknown = (
         orders.where(F.col("customer").isNotNull())
         .select(*cols)
@@ -390,7 +400,7 @@ def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFra
 
 def orders_before_store_opened(orders: DataFrame, stores: DataFrame) -> DataFrame:
     """Order rows dated before their store's opening day, with the days early."""
-    opened = broadcast_if_bounded(stores.select(F.col("id").alias("store_id"), "opened_at"), probe=stores)
+    opened = stores.select(F.col("id").alias("store_id"), "opened_at")
     joined = orders.select("id", "store_id", "ordered_at").join(opened, "store_id")
     day = F.to_date("ordered_at")
     return joined.where(day < F.col("opened_at")).select(

@@ -123,6 +123,10 @@ class VersionedTable:
         newest = latest_per_key(sent, self.key, ["_version"]).drop("_version")
         return upsert(base, newest, self.key)
 
+    def read_commit(self, version: int) -> DataFrame:
+        """Only the rows that ``version`` wrote."""
+        return self.spark.read.parquet(next(c.data_path for c in self.commits() if c.version == version))
+
     # -- writing ---------------------------------------------------------
     def _next_version(self, commits: list[Commit]) -> int:
         return commits[-1].version + 1 if commits else 0

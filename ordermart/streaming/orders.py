@@ -1,9 +1,9 @@
 """Streaming over the replicated orders and the change feed.
 
-Each job reads its table as a file stream, keeps its running result in the
-streaming state store (checkpointed with the source offsets), and hands each
-micro-batch of updated keys to ``foreachBatch``, which upserts them into a
-``VersionedTable``. The upsert of epoch ``e`` is recorded with batch id
+Each job reads its table as a file stream and upserts every micro-batch into a
+``VersionedTable``. Rows that replace each other are compared with the stored
+table; only the hourly sums, whose number the calendar bounds, use the
+streaming state store. The upsert of epoch ``e`` is recorded with batch id
 ``e``; a micro-batch that Spark replays after a failure finds its epoch
 already committed and is skipped, so restarts neither lose nor double-count
 rows, and the final table does not depend on how the stream was cut.
@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.operators.versions import latest_per_key
 from ordermart.sinks import VersionedTable
 from ordermart.sources import ShopSources
 
@@ -28,29 +29,39 @@ def file_stream(
     identifier: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """A stream of the Parquet files ``<identifier>*.parquet`` in ``folder``, oldest first.
+    """A stream of the Parquet tables ``<identifier>*.parquet`` in ``folder``, oldest files first.
 
-    The schema comes from the files already there; new files appear as new
-    micro-batches.
+    Each may be one file or a folder of part files. The schema comes from the
+    files already there; new files appear as new micro-batches.
     """
-    pattern = f"{identifier}*.parquet"
-    schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern).option("latestFirst", "false")
+    tables = f"{folder}/{identifier}*.parquet"
+    schema = spark.read.parquet(tables).schema
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(tables)
 
 
-def latest_by(stream: DataFrame, key: str, order_by: list[str], columns: list[str]) -> DataFrame:
-    """Streaming: per key, the row with the greatest ``order_by`` values so far.
+def newer_rows(batch: DataFrame, stored: DataFrame | None, key: str, order_by: list[str]) -> DataFrame:
+    """Per key, the newest row of ``batch``, unless ``stored`` has one at least as new."""
+    newest = latest_per_key(batch, key, order_by)
+    if stored is None:
+        return newest
+    known = stored.select(F.col(key).alias("_key"), F.struct(*order_by).alias("_known"))
+    newer = F.col("_key").isNull() | (F.struct(*order_by) > F.col("_known"))
+    return newest.join(known, F.col(key) == F.col("_key"), "left").where(newer).select(*batch.columns)
 
-    The state store holds one packed row per key; in update mode every key
-    touched by a micro-batch is emitted with its current winner.
+
+def merge_newer(table: VersionedTable, batch: DataFrame, epoch_id: int, key: str, order_by: list[str]) -> None:
+    """Upsert the rows of a micro-batch that are newer than the stored ones, once per epoch.
+
+    The stored table decides which version wins, so the stream keeps no
+    state of its own, however many keys it has seen.
     """
-    rest = [c for c in columns if c != key and c not in order_by]
-    packed = F.struct(*[F.col(c) for c in order_by + rest])
-    picked = stream.groupBy(key).agg(F.max(packed).alias("_latest"))
-    return picked.select(F.col(key), *[F.col(f"_latest.{c}").alias(c) for c in order_by + rest]).select(*columns)
+    table.refresh()
+    if epoch_id not in table.applied_batches():
+        stored = table.read() if table.exists() else None
+        table.merge(newer_rows(batch, stored, key, order_by), batch_id=epoch_id)
 
 
 def idempotent_upsert(table: VersionedTable, columns: list[str]) -> Callable[[DataFrame, int], None]:
@@ -86,9 +97,8 @@ def current_orders_stream(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Keep ``table`` at the latest version of every order seen on the stream."""
-    stream = file_stream(spark, folder, identifier, max_files_per_trigger)
-    updates = latest_by(stream, "id", ["_synced_at"], ORDER_COLUMNS)
-    run_to_end(updates, idempotent_upsert(table, ORDER_COLUMNS), checkpoint)
+    stream = file_stream(spark, folder, identifier, max_files_per_trigger).select(*ORDER_COLUMNS)
+    run_to_end(stream, lambda batch, epoch: merge_newer(table, batch, epoch, "id", ["_synced_at"]), checkpoint)
     return table.read()
 
 
@@ -101,13 +111,18 @@ def change_merge_stream(
     identifier: str = "shop_order_changes",
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Start from ``start`` (loaded once), then apply the change feed: the latest change wins."""
+    """Start from ``start`` (loaded once), then apply the change feed: the latest change wins.
+
+    The table also keeps which change each row came from; every change is
+    newer than a row of ``start``, which came from none.
+    """
+    stream = file_stream(spark, folder, identifier, max_files_per_trigger).select(*ORDER_COLUMNS, "batch_id", "change_id")
     if not table.exists():
-        table.replace(start.select(*ORDER_COLUMNS))
-    stream = file_stream(spark, folder, identifier, max_files_per_trigger)
-    updates = latest_by(stream, "id", ["batch_id", "_synced_at", "change_id"], ["id", "batch_id", "change_id", *ORDER_COLUMNS[1:]])
-    run_to_end(updates, idempotent_upsert(table, ORDER_COLUMNS), checkpoint)
-    return table.read()
+        unchanged = {c: F.lit(None).cast(stream.schema[c].dataType) for c in ("batch_id", "change_id")}
+        table.replace(start.select(*ORDER_COLUMNS).withColumns(unchanged))
+    order_by = ["batch_id", "_synced_at", "change_id"]
+    run_to_end(stream, lambda batch, epoch: merge_newer(table, batch, epoch, "id", order_by), checkpoint)
+    return table.read().select(*ORDER_COLUMNS)
 
 
 def store_hourly_sales_stream(
@@ -144,36 +159,25 @@ def customer_totals_stream(
 ) -> DataFrame:
     """Order count, spend and last order per customer over the latest version of each order.
 
-    Each micro-batch carries the new latest versions of the orders it
-    touched. They are upserted into ``orders_table``; then the customers
-    they touch (the old owner of a moved order and the new one) are
-    recomputed from that table and upserted into ``totals_table``. The
-    table as it was before the epoch is read by version, so a replayed
-    epoch recomputes the same customers.
+    The newer rows of each micro-batch are upserted into ``orders_table`` and
+    read back from there; then the customers they touch (the old owner of a
+    moved order and the new one) are recomputed from that table and upserted
+    into ``totals_table``. The table as it was before the epoch is read by
+    version, so a replayed epoch recomputes the same customers.
     """
-    stream = file_stream(spark, folder, identifier, max_files_per_trigger)
-    updates = latest_by(stream, "id", ["_synced_at"], ORDER_COLUMNS)
+    stream = file_stream(spark, folder, identifier, max_files_per_trigger).select(*ORDER_COLUMNS)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        orders_table.refresh()
         totals_table.refresh()
         if epoch_id in totals_table.applied_batches():
             return
+        merge_newer(orders_table, batch, epoch_id, "id", ["_synced_at"])
         committed = orders_table.version_of_batch(epoch_id)
-        if committed is None:
-            before_version = orders_table.latest_version()
-            orders_table.merge(batch.select(*ORDER_COLUMNS), batch_id=epoch_id)
-        else:
-            before_version = committed - 1 if committed > 0 else None
-        changed = batch.select("id", "customer")
-        old = (
-            orders_table.read(before_version).join(changed.select("id"), "id", "left_semi").select("customer")
-            if before_version is not None
-            else None
-        )
+        changed = orders_table.read_commit(committed).select("id", "customer")
         touched = changed.select("customer")
-        if old is not None:
-            touched = touched.union(old)
+        if committed > 0:
+            before = orders_table.read(committed - 1)
+            touched = touched.union(before.join(changed.select("id"), "id", "left_semi").select("customer"))
         touched = touched.where(F.col("customer").isNotNull()).distinct()
         current = orders_table.read().join(touched, "customer", "left_semi")
         fresh = current.groupBy("customer").agg(
@@ -189,7 +193,7 @@ def customer_totals_stream(
         )
         totals_table.merge(fresh.unionByName(emptied), batch_id=epoch_id)
 
-    run_to_end(updates, apply, checkpoint)
+    run_to_end(stream, apply, checkpoint)
     totals = totals_table.read().where(F.col("orders") > 0)
     return totals.select(F.col("customer").alias("customer_id"), "orders", "spend", "last_ordered_at")
 

@@ -124,3 +124,18 @@ def test_dimension_after_changes_matches_full_rebuild(spark, scratch):
     folder = sf_dir("odd")
     got = ji.dim_customers_after_changes(spark, folder, last_batch=6, target=f"{scratch}/dim")
     assert_same_rows(got, ji.dim_after_changes_sql(6), folder)
+
+
+def test_earlier_batch_of_a_later_table(spark, scratch):
+    folder = sf_dir("odd")
+    ji.orders_incremental_load(spark, folder, last_batch=9, target=f"{scratch}/load")
+    assert_same_rows(ji.orders_incremental_load(spark, folder, last_batch=4, target=f"{scratch}/load"), ji.incremental_load_sql(4), folder)
+
+
+def test_dimension_catches_up_after_a_stop_between_its_steps(spark, scratch):
+    folder = sf_dir("odd")
+    ji.dim_customers_after_changes(spark, folder, last_batch=2, target=f"{scratch}/dim")
+    ji.load_orders_table(spark, folder, VersionedTable(spark, f"{scratch}/dim/orders", key="order_id"), 6)
+    for batch in (6, 4):
+        got = ji.dim_customers_after_changes(spark, folder, last_batch=batch, target=f"{scratch}/dim")
+        assert_same_rows(got, ji.dim_after_changes_sql(batch), folder)

@@ -138,7 +138,7 @@ def test_order_fact_matches_costs(spark, name):
 def test_constant_column_is_carried(spark):
     fct = jm.orders_with_constant_column(spark, sf_dir("odd"))
     assert fct.columns[-3:] == ["updated_at", "column_to_be_deleted", "order_cost"]
-    assert fct.where(F.col("column_to_be_deleted") != "jaffle_shop").count() == 0
+    assert fct.where(F.col("column_to_be_deleted") != "shop").count() == 0
     assert fct.count() == jm.fct_orders(spark, sf_dir("odd")).count()
 
 

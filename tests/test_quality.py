@@ -69,6 +69,12 @@ def test_freshness_without_rows_is_error(spark):
     assert (row.max_loaded_at, row.age_seconds, row.status) == (None, None, "error")
 
 
+def test_freshness_reads_zoned_moments_in_utc(spark):
+    orders = spark.sql("SELECT timestamp_ntz'2027-01-01 00:00:00' AS ordered_at")
+    ages = [q.source_freshness(orders, "ordered_at", as_of=t).first().age_seconds for t in ("2027-01-02T05:00:00+05:00", "2027-01-02 00:00:00")]
+    assert ages == [86_400, 86_400]
+
+
 @pytest.mark.parametrize("as_of", ["2027-01-01 00:00:00", "2027-01-08 00:00:00", "2027-01-20 00:00:00"])
 def test_freshness_matches_reference_sql(spark, as_of):
     folder = sf_dir("sf0.01")

@@ -80,6 +80,25 @@ def test_change_merge_stream_in_parts(spark, scratch):
     assert_same_rows(result, js.STREAM_CHANGE_MERGE_SQL, source)
 
 
+def test_change_merge_stream_survives_a_stop(spark, scratch):
+    from ordermart.operators.versions import current_orders
+    from ordermart.sinks import VersionedTable
+
+    source = sf_dir("odd")
+    start = current_orders(spark.read.parquet(f"{source}/shop_orders.parquet"))
+    for parts in (2, 4):
+        feed = stage_parts(spark, source, scratch, "shop_order_changes", "change_id", 4, parts)
+        table = VersionedTable(spark, f"{scratch}/t", key="id")
+        result = so.change_merge_stream(spark, start, feed, table, f"{scratch}/ckpt", "shop_order_changes", 1)
+    assert_same_rows(result, js.STREAM_CHANGE_MERGE_SQL, source)
+
+
+def test_streams_read_tables_of_many_files(spark, scratch):
+    source = sf_dir("odd")
+    spark.read.parquet(f"{source}/shop_orders.parquet").repartition(3).write.parquet(f"{scratch}/src/shop_orders.parquet")
+    assert_same_rows(js.stream_current_orders(spark, f"{scratch}/src"), js.STREAM_CURRENT_ORDERS_SQL, source)
+
+
 @pytest.mark.parametrize("name", ["stream_current_orders", "stream_change_merge", "stream_store_hourly_sales", "stream_customer_totals"])
 def test_stream_jobs_match_reference_sql(spark, name):
     folder = sf_dir("sf0.001")
