@@ -13,6 +13,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 # Largest number of driver-side rows that are sent to every executor; beyond it a plain join is used.
 BROADCAST_ROWS = 100_000
 
+# Setting that drops a query's shuffle files when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
@@ -51,8 +54,14 @@ class WorkTables:
         self._written: set[str] = set()
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
+        """Store ``df`` and read it back. Its shuffle files go at once, as nothing needs them any more."""
         path = f"{self.root}/{name}"
-        df.write.option("compression", "zstd").parquet(path)
+        before = self.spark.conf.get(SHUFFLE_CLEANUP, "false")
+        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.option("compression", "zstd").parquet(path)
+        finally:
+            self.spark.conf.set(SHUFFLE_CLEANUP, before)
         self._written.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
