@@ -153,10 +153,16 @@ def _taken_ranges(work: WorkTables, sized: DataFrame, rests: dict[str, int]) ->
         reached = (
             sums.withColumn("upto", F.sum("words").over(upto))
             .where(F.col("upto") > F.col("rest"))
+            .withColumn("near", F.sum("rows").over(upto))
             .groupBy("pattern")
-            .agg(F.min_by(F.struct("stretch", "words", "upto", "rest", "rows"), "stretch").alias("hit"))
+            .agg(
+                F.min_by(F.struct("stretch", "words", "upto", "rest"), "stretch").alias("hit"),
+                F.max(F.when(F.col("near") <= SETTLE_ROWS, F.col("stretch"))).alias("far"),
+            )
         )
-        found = {r.pattern: r.hit for r in reached.collect()}
+        found, far = {}, {}
+        for r in reached.collect():
+            found[r.pattern], far[r.pattern] = r.hit, r.far
         for p, (prefix, _) in list(search.items()):
             first = prefix << (shift + LEVEL_BITS)
             hit = found.get(p)
@@ -167,8 +173,10 @@ def _taken_ranges(work: WorkTables, sized: DataFrame, rests: dict[str, int]) ->
             if (hit.stretch << shift) > first:
                 ranges[p].append((first, (hit.stretch << shift) - 1))
             rest = hit.rest - (hit.upto - hit.words)
-            if hit.rows <= SETTLE_ROWS or shift == 0:
-                settle.append((p, hit.stretch << shift, ((hit.stretch + 1) << shift) - 1, rest))
+            if far[p] is not None or shift == 0:
+                # Stretches behind it give more documents to fill up with.
+                end = hit.stretch if far[p] is None else far[p]
+                settle.append((p, hit.stretch << shift, ((end + 1) << shift) - 1, rest))
             else:
                 search[p] = (hit.stretch, rest)
     if settle:
