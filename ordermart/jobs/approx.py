@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.plans import approx as a
+from ordermart.session import new_run_path
+from ordermart.sinks import VersionedTable, materialize_table
 from ordermart.sources import ShopSources
 
 
@@ -12,6 +14,12 @@ def approx_distinct_customers_by_store_month(spark: SparkSession, source_dir: st
     return a.approx_distinct_customers_by_store_month(ShopSources(spark, source_dir).raw("orders"))
 
 
+def daily_customer_sketches(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Store a sketch of the customers of each store and day, then count customers per period from these."""
+    table = VersionedTable(spark, target or new_run_path(spark, "daily_customer_sketches"))
+    return a.customers_by_period(materialize_table(a.daily_sketches(ShopSources(spark, source_dir).raw("orders")), table))
+
+
 def approx_order_total_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     return a.approx_order_total_quantiles(ShopSources(spark, source_dir).raw("orders"))
 
@@ -26,6 +34,17 @@ SELECT store_id, CAST(date_trunc('month', ordered_at) AS DATE) AS month, count(D
 FROM shop_orders WHERE customer IS NOT NULL GROUP BY 1, 2
 """
 
+EXACT_CUSTOMERS_BY_PERIOD_SQL = """
+WITH named AS (SELECT store_id, customer, CAST(ordered_at AS DATE) AS day FROM shop_orders WHERE customer IS NOT NULL),
+scoped AS (SELECT 'store' AS scope, * FROM named UNION ALL SELECT 'all', NULL, customer, day FROM named),
+dated AS (
+    SELECT *, 'day' AS period, day AS period_start FROM scoped
+    UNION ALL SELECT *, 'week', CAST(date_trunc('week', day) AS DATE) FROM scoped
+    UNION ALL SELECT *, 'month', CAST(date_trunc('month', day) AS DATE) FROM scoped
+)
+SELECT scope, store_id, period, period_start, count(DISTINCT customer) AS customers FROM dated GROUP BY ALL
+"""
+
 EXACT_SKU_COUNTS_SQL = """
 SELECT sku, count(*) AS items, (SELECT count(*) FROM shop_order_items) AS n
 FROM shop_order_items WHERE sku IS NOT NULL GROUP BY sku

@@ -122,6 +122,25 @@ def orders_before_store_opened(spark: SparkSession, source_dir: str) -> DataFram
     return r.orders_before_store_opened(s.raw("orders"), s.raw("stores"))
 
 
+def store_hour_of_day_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return r.store_hour_of_day_load(_src(spark, source_dir).raw("orders"))
+
+
+def store_monthly_profit(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return r.store_monthly_profit(s.raw("orders"), s.raw("items"), s.raw("supplies"))
+
+
+def order_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return r.order_history(s.raw("orders"), s.raw("order_changes"), s.raw("shop_order_cancellations"))
+
+
+def revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return r.revenue_restatement(s.raw("orders"), s.raw("order_changes"), s.raw("shop_order_cancellations"))
+
+
 # The current version of every order, as SQL.
 CURRENT_ORDERS_SQL = """
 SELECT * FROM shop_orders
@@ -365,3 +384,59 @@ SELECT o.id, o.store_id, o.ordered_at, s.opened_at,
 FROM shop_orders o JOIN shop_stores s ON o.store_id = s.id
 WHERE CAST(o.ordered_at AS DATE) < s.opened_at
 """
+
+STORE_HOUR_OF_DAY_LOAD_SQL = f"""
+WITH {_CUR}
+SELECT store_id, CAST(extract(hour FROM ordered_at) AS INTEGER) AS hour, count(*) AS orders,
+       CAST(sum(order_total) AS BIGINT) AS sales
+FROM cur GROUP BY 1, 2
+"""
+
+STORE_MONTHLY_PROFIT_SQL = f"""
+WITH {_CUR},
+items AS (SELECT DISTINCT id, order_id, sku FROM shop_order_items),
+costed AS (
+    SELECT i.order_id, coalesce((SELECT sum(s.cost) FROM shop_supplies s WHERE s.sku = i.sku), 0) AS cost FROM items i
+),
+per_order AS (SELECT order_id, count(*) AS n, sum(cost) AS cost FROM costed GROUP BY order_id)
+SELECT store_id, CAST(date_trunc('month', ordered_at) AS DATE) AS month, count(*) AS orders,
+       CAST(coalesce(sum(n), 0) AS BIGINT) AS items, CAST(sum(subtotal) AS BIGINT) AS sales,
+       CAST(coalesce(sum(cost), 0) AS BIGINT) AS supply_cost,
+       CAST(sum(subtotal) - coalesce(sum(cost), 0) AS BIGINT) AS profit
+FROM cur LEFT JOIN per_order p ON cur.id = p.order_id
+GROUP BY 1, 2
+"""
+
+ORDER_HISTORY_SQL = """
+WITH versions AS (
+    SELECT *, 0 AS source, 0 AS change_id FROM shop_orders
+    UNION ALL
+    SELECT id, customer, ordered_at, store_id, subtotal, tax_paid, order_total, _synced_at, 1, change_id
+    FROM shop_order_changes
+), one AS (
+    SELECT * FROM versions QUALIFY row_number() OVER (PARTITION BY id, _synced_at ORDER BY source DESC, change_id DESC) = 1
+), times AS (
+    SELECT id, _synced_at FROM versions UNION SELECT id, _synced_at FROM shop_order_cancellations
+), periods AS (
+    SELECT id, _synced_at, lead(_synced_at) OVER (PARTITION BY id ORDER BY _synced_at) AS valid_to FROM times
+)
+SELECT o.id, customer, ordered_at, store_id, subtotal, tax_paid, order_total, o._synced_at AS valid_from, valid_to
+FROM one o JOIN periods p ON o.id = p.id AND o._synced_at = p._synced_at
+WHERE NOT EXISTS (SELECT 1 FROM shop_order_cancellations c WHERE c.id = o.id AND c._synced_at = o._synced_at)
+"""
+
+REVENUE_RESTATEMENT_SQL = f"""
+WITH {_CUR},
+before AS (
+    SELECT store_id, CAST(date_trunc('month', ordered_at) AS DATE) AS month, count(*) AS n, sum(order_total) AS total
+    FROM cur GROUP BY 1, 2
+), after AS (
+    SELECT store_id, CAST(date_trunc('month', ordered_at) AS DATE) AS month, count(*) AS n, sum(order_total) AS total
+    FROM ({ORDER_HISTORY_SQL}) h WHERE valid_to IS NULL GROUP BY 1, 2
+)
+SELECT coalesce(b.store_id, a.store_id) AS store_id, coalesce(b.month, a.month) AS month,
+       coalesce(b.n, 0) AS reported_orders, coalesce(a.n, 0) AS restated_orders,
+       CAST(coalesce(b.total, 0) AS BIGINT) AS reported, CAST(coalesce(a.total, 0) AS BIGINT) AS restated,
+       CAST(coalesce(a.total, 0) - coalesce(b.total, 0) AS BIGINT) AS difference
+FROM before b FULL JOIN after a ON b.store_id IS NOT DISTINCT FROM a.store_id AND b.month = a.month
+"""

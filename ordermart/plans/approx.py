@@ -34,6 +34,27 @@ def approx_distinct_customers_by_store_month(orders: DataFrame, lg_config_k: int
     return sketches.select("store_id", "month", F.hll_sketch_estimate("sketch").cast("bigint").alias("customers"))
 
 
+def daily_sketches(orders: DataFrame, lg_config_k: int = HLL_LG_CONFIG_K) -> DataFrame:
+    """One mergeable sketch of customer ids per store and day."""
+    named = orders.where(F.col("customer").isNotNull())
+    return named.groupBy("store_id", F.to_date("ordered_at").alias("day")).agg(F.hll_sketch_agg("customer", lg_config_k).alias("sketch"))
+
+
+def customers_by_period(sketches: DataFrame) -> DataFrame:
+    """Distinct customers per day, week and month, per store and of all stores, from daily sketches alone."""
+    periods = [F.struct(F.lit(p).alias("period"), F.trunc("day", p).alias("period_start")) for p in ("week", "month")]
+    periods.append(F.struct(F.lit("day").alias("period"), F.col("day").alias("period_start")))
+    scopes = [
+        F.struct(F.lit("store").alias("scope"), F.col("store_id")),
+        F.struct(F.lit("all").alias("scope"), F.lit(None).cast("string").alias("store_id")),
+    ]
+    spread = sketches.select(F.explode(F.array(*periods)).alias("p"), F.array(*scopes).alias("scopes"), "sketch")
+    spread = spread.select("p.*", F.explode("scopes").alias("s"), "sketch").select("s.*", "period", "period_start", "sketch")
+    return spread.groupBy("scope", "store_id", "period", "period_start").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("bigint").alias("customers")
+    )
+
+
 def approx_order_total_quantiles(orders: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate median, 90th and 99th percentile of current order totals per store."""
     qs = F.percentile_approx("order_total", list(QUANTILES), accuracy)

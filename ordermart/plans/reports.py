@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermart.functions import exact_decimal, month_start, months_between_months, round_half_away, utc_wall_time
-from ordermart.operators.versions import current_orders
+from ordermart.operators.versions import current_orders, latest_per_key
 
 SECONDS_PER_DAY = 86_400
 MICROS_PER_DAY = 86_400_000_000
@@ -398,6 +398,89 @@ def customers_without_orders(customers: DataFrame, orders: DataFrame) -> DataFra
     return customers.join(ordering, "id", "left_anti").groupBy("id").agg(F.max("name").alias("name"))
 
 
+def store_hour_of_day_load(orders: DataFrame) -> DataFrame:
+    """Current orders and their sales per store and hour of the day, over all days together."""
+    cur = current_orders(orders, "store_id", "ordered_at", "order_total")
+    return cur.groupBy("store_id", F.hour("ordered_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("order_total").alias("sales")
+    )
+
+
+def store_monthly_profit(orders: DataFrame, items: DataFrame, supplies: DataFrame) -> DataFrame:
+    """Sales before tax, supply cost of the items sold and what is left, per store and month.
+
+    Items are folded to one row per order first, so each order's subtotal
+    counts once. A product without supplies costs 0.
+    """
+    costs = supplies.groupBy("sku").agg(F.sum("cost").alias("cost"))
+    per_order = (
+        unique_items(items)
+        .join(costs, "sku", "left")
+        .groupBy(F.col("order_id").alias("id"))
+        .agg(F.count(F.lit(1)).alias("items"), F.sum("cost").alias("cost"))
+    )
+    out = (
+        current_orders(orders, "store_id", "ordered_at", "subtotal")
+        .join(per_order, "id", "left")
+        .groupBy("store_id", month_start("ordered_at").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.coalesce(F.sum("items"), F.lit(0)).cast("bigint").alias("items"),
+            F.sum("subtotal").alias("sales"),
+            F.coalesce(F.sum("cost"), F.lit(0)).cast("bigint").alias("supply_cost"),
+        )
+    )
+    return out.withColumn("profit", F.col("sales") - F.col("supply_cost"))
+
+
+def order_events(orders: DataFrame, changes: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """What happened to each order, one event per order id and sync time.
+
+    ``source`` is 0 for a replicated order, 1 for a change and 2 for a
+    cancellation, which has no order values. At the same time a cancellation
+    beats a change, a change beats the order, and the last change wins.
+    """
+    values = ["id", "customer", "ordered_at", "store_id", "subtotal", "tax_paid", "order_total", "_synced_at"]
+    first = orders.select(*values, F.lit(0).alias("source"), F.lit(0).cast("bigint").alias("change_id"))
+    changed = changes.select(*values, F.lit(1).alias("source"), "change_id")
+    cancelled = cancellations.select("id", "_synced_at", F.lit(2).alias("source"), F.lit(0).cast("bigint").alias("change_id"))
+    events = first.unionByName(changed).unionByName(cancelled, allowMissingColumns=True)
+    return latest_per_key(events, ["id", "_synced_at"], ["source", "change_id"]).drop("change_id")
+
+
+def order_history(orders: DataFrame, changes: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """Every version of every order, with the time it became valid and the time it was replaced or cancelled."""
+    following = F.lead("_synced_at").over(Window.partitionBy("id").orderBy("_synced_at"))
+    dated = order_events(orders, changes, cancellations).withColumn("valid_to", following)
+    return dated.where("source < 2").drop("source").withColumnRenamed("_synced_at", "valid_from").select(
+        "id", "customer", "ordered_at", "store_id", "subtotal", "tax_paid", "order_total", "valid_from", "valid_to"
+    )
+
+
+def revenue_restatement(orders: DataFrame, changes: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """Revenue per store and month as first reported, and after later changes and cancellations.
+
+    An order counts on each side in the store and month that this side gives
+    it, so one that moved lowers one month and raises another.
+    """
+    columns = ["store_id", "ordered_at", "order_total"]
+    reported = current_orders(orders, *columns).select(*columns, F.lit(True).alias("first"))
+    latest = latest_per_key(
+        order_events(orders, changes, cancellations).select("id", "_synced_at", "source", *columns), "id", ["_synced_at"]
+    )
+    restated = latest.where("source < 2").select(*columns, F.lit(False).alias("first"))
+    total = {"reported": F.col("first"), "restated": ~F.col("first")}
+    out = (
+        reported.unionByName(restated)
+        .groupBy("store_id", month_start("ordered_at").alias("month"))
+        .agg(
+            *[F.count(F.when(side, 1)).alias(f"{name}_orders") for name, side in total.items()],
+            *[F.sum(F.when(side, F.col("order_total")).otherwise(0)).alias(name) for name, side in total.items()],
+        )
+    )
+    return out.withColumn("difference", F.col("restated") - F.col("reported"))
+
+
 def orders_before_store_opened(orders: DataFrame, stores: DataFrame) -> DataFrame:
     """Order rows dated before their store's opening day, with the days early."""
     opened = stores.select(F.col("id").alias("store_id"), "opened_at")

@@ -23,6 +23,15 @@ def test_distinct_customers_within_bounds(spark, folder):
             assert abs(got[key] - n) <= 0.05 * n
 
 
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_customers_by_period_from_stored_sketches(spark, folder):
+    path = sf_dir(folder)
+    got = {tuple(r)[:4]: r.customers for r in ja.daily_customer_sketches(spark, path).collect()}
+    exact = {r[:4]: r[4] for r in duck(path).execute(ja.EXACT_CUSTOMERS_BY_PERIOD_SQL).fetchall()}
+    assert set(got) == set(exact)
+    assert all(got[k] == n if n <= 100 else abs(got[k] - n) <= 0.05 * n for k, n in exact.items())
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_quantiles_within_rank_error(spark, folder):
     path = sf_dir(folder)
