@@ -9,7 +9,8 @@ over the largest coordinates of a tree node for all points below it. Only
 pairs that pass the bound are compared in full.
 
 Equal sets are merged first. Then every set is compared with two partners
-only, which joins large clusters of near copies through few comparisons.
+only, and with two more from clusters other than its own, which joins large
+clusters of near copies through few comparisons.
 What is still apart after that is searched through the tree of points.
 """
 
@@ -275,29 +276,38 @@ def near_copies(docs: DataFrame, key: str, text: str, words: int = 5, per_cent:
         both = pairs.join(a, "a").join(b, "b").select("a", "b", "grams_a", "grams_b")
         return work.write(name, both.mapInArrow(_compare(similar), "a long, b long"))
 
-    # First comparison: each set with the two partners that it met under most keys.
-    often = Window.partitionBy("node").orderBy(F.desc("keys"), "partner")
-    first = (
-        met.where("node <> partner")
-        .groupBy("node", "partner")
-        .agg(F.count(F.lit(1)).alias("keys"))
-        .withColumn("rank", F.row_number().over(often))
-        .where("rank <= 2")
-        .select(F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b"))
-        .distinct()
-    )
-    links = verified(first, "first_links")
-    roots = work.write("first_roots", components(links))
-
-    # Second comparison: what shares a key but no component yet.
-    placed = met.select("code", "node", "rows").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    placed = work.write("placed", placed)
-    open_keys = placed.groupBy("code").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("code")
-    open_keys = work.write("open_keys", open_keys)
+    def two_partners(partners: DataFrame) -> DataFrame:
+        """Each set with the two partners that it met under most keys."""
+        often = Window.partitionBy("node").orderBy(F.desc("keys"), "partner")
+        return (
+            partners.where("node <> partner")
+            .groupBy("node", "partner")
+            .agg(F.count(F.lit(1)).alias("keys"))
+            .withColumn("rank", F.row_number().over(often))
+            .where("rank <= 2")
+            .select(F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b"))
+            .distinct()
+        )
+
+    def still_apart(links: DataFrame, name: str) -> DataFrame:
+        """Rows of keys that more than one component has, each with a ``partner`` from another component."""
+        roots = work.write(f"{name}_roots", components(links))
+        placed = met.select("code", "node", "rows").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        placed = work.write(f"{name}_placed", placed)
+        end = F.struct("root", F.xxhash64("node", "code").alias("drawn"), "node")
+        ends = placed.groupBy("code").agg(F.min(end).alias("low"), F.max(end).alias("high")).where("low.root <> high.root")
+        other = F.when(F.col("root") != F.col("low.root"), F.col("low.node")).otherwise(F.col("high.node"))
+        return placed.join(work.write(f"{name}_ends", ends), "code").select("code", "node", "rows", "root", other.alias("partner"))
+
+    # First comparisons: with two partners, then with two from other components.
+    links = verified(two_partners(met), "first_links")
+    links = links.unionByName(verified(two_partners(still_apart(links, "first")), "next_links"))
+
+    # Last comparison: all that share a key but no component yet.
     blocks = F.ceil(F.col("rows") / KEY_BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     spread = (
-        placed.join(open_keys, "code")
+        still_apart(links, "next")
         .withColumns({"block": own, "other": F.explode(F.sequence(F.lit(0), blocks - 1))})
         .select("code", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "root", "block")
         .join(sets.select("node", "counts"), "node")
@@ -305,7 +315,7 @@ def near_copies(docs: DataFrame, key: str, text: str, words: int = 5, per_cent:
     )
     grouped = spread.repartition("code", "low", "high").sortWithinPartitions("code", "low", "high")
     second = work.write("second", grouped.mapInArrow(_search_keys(similar), "a long, b long").distinct())
-    work.remove("placed", "open_keys", "met")
+    work.remove("met", *[f"{name}_{part}" for name in ("first", "next") for part in ("roots", "placed", "ends")])
     more = verified(second, "second_links")
     joined = work.write("joined", components(links.unionByName(more)))
 
@@ -313,7 +323,7 @@ def near_copies(docs: DataFrame, key: str, text: str, words: int = 5, per_cent:
     reached = joined.withColumnRenamed("node", "first")
     same = work.write("same", repeated.join(reached, "first", "left").select("content", F.coalesce("root", "first").alias("same_root")))
     lone = work.write("lone", joined.withColumnRenamed("root", "own_root"))
-    work.remove("sets", "second", "first_links", "first_roots", "second_links")
+    work.remove("sets", "second", "first_links", "next_links", "second_links")
     return (
         narrow.join(same, "content", "left")
         .join(lone, "node", "left")
