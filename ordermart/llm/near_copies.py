@@ -253,15 +253,12 @@ def near_copies(docs: DataFrame, key: str, text: str, words: int = 5, per_cent:
         sketches.where("size > 0 and node is not null").groupBy("content").agg(F.min("node").alias("first"), F.count("node").alias("n")).where("n > 1").drop("n"),
     )
     single = sketches.where("size > 0 and node is not null").join(repeated, "content", "left").where("first is null or first = node")
-    same_key = Window.partitionBy("code")
-    draw = F.struct(F.xxhash64("node", "code").alias("drawn"), F.col("node").alias("partner"))
-    met = (
+    shared = (
         single.select("node", F.explode("keys").alias("code"))
-        .withColumns({"rows": F.count("node").over(same_key), "drawn": F.min(draw).over(same_key)})
+        .withColumn("rows", F.count("node").over(Window.partitionBy("code")))
         .where("rows > 1")
-        .select("code", "node", "rows", F.col("drawn.partner").alias("partner"))
     )
-    met = work.write("met", met)
+    met = work.write("met", shared.select("code", "node", "rows"))
     narrow = work.write("narrow", sketches.select("node", "size", "content"))
     work.remove("sketches")
 
@@ -276,6 +273,16 @@ def near_copies(docs: DataFrame, key: str, text: str, words: int = 5, per_cent:
         both = pairs.join(a, "a").join(b, "b").select("a", "b", "grams_a", "grams_b")
         return work.write(name, both.mapInArrow(_compare(similar), "a long, b long"))
 
+    def most_typical() -> DataFrame:
+        """Rows of all keys, each with the key's most typical set as ``partner``: the one whose keys most other sets have.
+
+        Within a group of near copies that is the set closest to all others,
+        so what links with any of them most likely links with it.
+        """
+        typical = met.groupBy("node").agg(F.sum("rows").alias("typical"))
+        best = met.join(typical, "node").groupBy("code").agg(F.max(F.struct("typical", "node")).alias("best"))
+        return met.join(best, "code").select("node", F.col("best.node").alias("partner"))
+
     def two_partners(partners: DataFrame) -> DataFrame:
         """Each set with the two partners that it met under most keys."""
         often = Window.partitionBy("node").orderBy(F.desc("keys"), "partner")
@@ -299,8 +306,8 @@ def near_copies(docs: DataFrame, key: str, text: str, words: int = 5, per_cent:
         other = F.when(F.col("root") != F.col("low.root"), F.col("low.node")).otherwise(F.col("high.node"))
         return placed.join(work.write(f"{name}_ends", ends), "code").select("code", "node", "rows", "root", other.alias("partner"))
 
-    # First comparisons: with two partners, then with two from other components.
-    links = verified(two_partners(met), "first_links")
+    # First comparisons: with two typical partners, then with two from other components.
+    links = verified(two_partners(most_typical()), "first_links")
     links = links.unionByName(verified(two_partners(still_apart(links, "first")), "next_links"))
 
     # Last comparison: all that share a key but no component yet.
