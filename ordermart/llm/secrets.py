@@ -135,24 +135,43 @@ def redact(docs: DataFrame, text: str, secrets: str = "secrets") -> DataFrame:
     return docs.withColumn(text, F.when(F.size(secrets) > 0, cut).otherwise(body))
 
 
-def labelled_samples(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Training strings for the models: digests in four alphabets as random, the corpus' own words as ordinary.
-
-    From at most ``SAMPLE`` texts each. Words of a text are joined to the
-    length of a key, as identifiers are.
+def labelled_samples(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """Training strings for the models: digests in three alphabets as random, identifiers as ordinary.
+
+    The identifiers are the runs of key characters that texts contain, joined
+    in the ways of names and paths, also in capitals and with dates and
+    numbers. Runs as long as a key are left out, as they may be secrets. About
+    ``SAMPLE`` texts serve, chosen by a hash of their key and first
+    characters, so reruns agree.
     """
-    words = F.regexp_extract_all(F.substring(F.col(text), 1, 400), F.lit(r"[A-Za-z]{2,}"), F.lit(0))
-    some = docs.where(F.length(text) > 20).limit(SAMPLE).select(F.sha2(text, 512).alias("digest"), words.alias("words"))
-    key = F.unhex("digest")
-    joined = [F.array_join(F.slice("words", 1, 4), sep) for sep in ("", "_", "-", "/")]
-    return some.select(
-        F.explode(
-            F.array(
-                *[F.struct(v.alias("value"), F.lit(True).alias("random")) for v in (F.base64(key), F.substring("digest", 1, 40), F.upper(F.substring(F.base64(key), 1, 40)))],
-                *[F.struct(v.alias("value"), F.lit(False).alias("random")) for v in joined],
-            )
-        ).alias("sample")
-    ).select("sample.*")
+    long_enough = docs.where(F.length(text) > 20)
+    # Hashes are spread evenly over 64 bits.
+    bound = min(2**64 - 1, 2**64 * SAMPLE // max(1, long_enough.count())) - 2**63
+    some = long_enough.where(F.xxhash64(F.col(f"`{key}`"), F.substring(F.col(text), 1, 400)) <= F.lit(bound))
+    runs = F.filter(F.regexp_extract_all(F.col(text), F.lit(r"[A-Za-z0-9+/_-]{2,}"), F.lit(0)), lambda run: F.length(run) < 20)
+    words = F.slice(F.regexp_extract_all(F.col(text), F.lit(r"[A-Za-z]{2,19}"), F.lit(0)), 1, 4)
+    some = some.select(F.sha2(text, 512).alias("digest"), runs.alias("runs"), words.alias("words"))
+    secret = F.base64(F.unhex("digest"))
+    number = F.conv(F.substring("digest", 1, 15), 16, 10)
+    day = F.date_add(F.lit("1990-01-01").cast("date"), F.pmod(number.cast("long"), F.lit(20_000)).cast("int"))
+    title, name = F.array_join("words", "-"), F.array_join("words", "_")
+
+    def in_turn(turn: int, sep: str, every: int = 4) -> Column:
+        """One in ``every`` runs of a text, joined."""
+        return F.array_join(F.filter("runs", lambda _, i: i % every == turn), sep)
+
+    random = [secret, F.substring("digest", 1, 40), F.upper(F.substring(secret, 1, 40))]
+    ordinary = [
+        *[in_turn(turn, sep) for turn, sep in enumerate(("", "_", "-", "/"))],
+        F.replace(F.initcap(in_turn(0, " ", every=2)), F.lit(" "), F.lit("")),
+        F.upper(in_turn(1, "_")),
+        number,
+        F.concat(F.lit("/"), F.date_format(day, "yyyy/MM/dd"), F.lit("/"), title),
+        F.concat(title, F.lit("-"), F.date_format(day, "yyyy-MM-dd")),
+        F.concat(name, F.lit("_"), F.date_format(day, "yyyyMMdd"), F.lit("_"), F.substring(number, 1, 6)),
+    ]
+    labelled = [F.struct(v.alias("value"), F.lit(label).alias("random")) for label, values in ((True, random), (False, ordinary)) for v in values]
+    return some.select(F.explode(F.array(*labelled)).alias("sample")).select("sample.*")
 
 
 def _listed(spans: Column) -> Column:

@@ -158,6 +158,25 @@ def test_pattern_spans_equal_a_plain_search_and_random_strings_are_added(spark,
     assert odd.count() == 10 and odd.where("text is null").count() == 1
 
 
+def test_dated_paths_and_long_numbers_are_no_secrets(spark):
+    # All texts and keys are made up for this test. The documents that train the models have no digit.
+    draw = random.Random(2)
+    word = lambda: "".join(draw.choice(["the", "ra", "li", "on", "te", "mi", "sa", "ver"]) for _ in range(draw.randrange(1, 4)))
+    docs = spark.createDataFrame([(i, " ".join(word() for _ in range(40))) for i in range(500)], "doc_id long, text string")
+    plain = ["see /2024/05/12/the-summer-market for more", "number 40718293650172839465 and 00000000000000000000", "IMG_20240512_183045_terrace", "/list/20417/item/88120934", "TheraliOnteSamiVerli"]
+    keys = ["qZ7xK1vR9mT3wY5pL8nB2cD6fG4hJ0sA", "x8k2q9z4w7v1j6t3y5b0"]
+    scores = secrets.train_models(secrets.labelled_samples(docs))
+    texts = spark.createDataFrame(list(enumerate(plain + keys)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in secrets.redact(secrets.find_secrets(texts, "text", scores), "text").collect()}
+    assert [found[i] for i in range(len(found))] == plain + ["[secret]"] * len(keys)
+    # The sample doesn't depend on where the rows lie.
+    many = docs.crossJoin(spark.range(20)).select((F.col("doc_id") * 20 + F.col("id")).alias("doc_id"), F.concat_ws(" ", "text", "id").alias("text"))
+    sample = lambda df: sorted(map(tuple, secrets.labelled_samples(df).collect()))
+    first = sample(many.repartition(3))
+    assert first == sample(many.repartition(7, F.col("text")))
+    assert 0.8 < sum(r[1] for r in first) / 3 / secrets.SAMPLE < 1.2
+
+
 # -- quality -----------------------------------------------------------------
 
 
