@@ -25,8 +25,8 @@ from ordermart.llm.common import WorkTables, free_name, read_table, small_table,
 ORDER_BITS, LEVEL_BITS = 60, 12
 # A stretch of the order with at most so many documents is settled document by document.
 SETTLE_ROWS = 20_000
-# Single documents picked to fill what is left after the last stretch.
-FILLERS = 12
+# A rest that at most so many documents fill is made up of the largest that fit.
+SINGLE_ROWS = 12
 # Parts into which a copy is split for the flow; each part costs more than the one before.
 COPY_PARTS = 4
 
@@ -109,43 +109,65 @@ def _path_to_quota(start: int, flow: list[dict], left: dict, users: dict) -> lis
 
 
 def _fill(rows: pd.DataFrame) -> pd.DataFrame:
-    """Ranges of the order that fill one pattern's rest: all up to the first document that doesn't fit,
-    then the largest that still fit, one by one."""
+    """Runs of the order that fill one pattern's rest until no document of a stretch fits, and the words still wanted then.
+
+    All up to the first document that doesn't fit are taken, and again behind
+    it. A rest of few documents is made up of the largest that fit, one by one.
+    """
     rows = rows.sort_values("place")
-    place, words, left = rows["place"].to_numpy(), rows["words"].to_numpy(), int(rows["rest"].iloc[0])
-    whole = int(np.searchsorted(np.cumsum(words), left, "right"))
-    ranges = [(place[0], place[whole - 1])] if whole else []
-    left -= int(words[:whole].sum())
-    place, words = place[whole:], words[whole:]
-    for _ in range(FILLERS):
+    place, words, longest = (rows[c].to_numpy("int64") for c in ("place", "words", "longest"))
+    left, runs = int(rows["rest"].iloc[0]), []
+    while left > 0:
+        # A run's limit tells single rows apart, so rows that repeat can end it.
+        open_ = (longest <= left) & (np.cumsum(words <= left) > 0)
+        place, words, longest = place[open_], words[open_], longest[open_]
         fits = np.where(words <= left, words, 0)
         if not fits.any():
             break
-        best = int(fits.argmax())
-        ranges.append((place[best], place[best]))
-        left -= int(words[best])
-        words = np.delete(words, best)
-        place = np.delete(place, best)
-    return pd.DataFrame({"pattern": rows["pattern"].iloc[0], "first": [r[0] for r in ranges], "last": [r[1] for r in ranges]}, dtype=object)
+        whole = int(np.searchsorted(np.cumsum(words), left, "right"))
+        taken = slice(0, whole) if whole and (not runs or whole > SINGLE_ROWS) else slice(int(fits.argmax()), int(fits.argmax()) + 1)
+        runs.append((place[taken][0], place[taken][-1], left))
+        left -= int(words[taken].sum())
+        place, words, longest = (np.delete(column, taken) for column in (place, words, longest))
+    runs.append((None, None, left))
+    return pd.DataFrame([(rows["pattern"].iloc[0], *run) for run in runs], columns=["pattern", "first", "last", "most"], dtype=object)
+
+
+def _taken_runs(work: WorkTables, sized: DataFrame, rests: dict[str, int]) -> dict[str, list[tuple[int, int, int]]]:
+    """Per pattern, the runs of the seeded order whose documents hold its rest of words.
+
+    A run is its first and last place and the most words that a document in
+    it may have. Only documents that don't fit are left out, until none fits.
+    The order is searched like a tree:
+    sums per stretch find the stretch in which the rest is reached, then that
+    stretch is searched, until few enough documents are left. What they leave
+    open is searched for behind them. No step sorts or gathers a pattern's
+    documents.
+    """
+    runs: dict[str, list[tuple[int, int, int]]] = {p: [] for p in rests}
+    wanted = {p: (0, rest) for p, rest in rests.items() if rest > 0}
+    while wanted:
+        wanted = _take_until_full(work.spark, sized, wanted, runs)
+    return runs
 
 
-def _taken_ranges(work: WorkTables, sized: DataFrame, rests: dict[str, int]) -> dict[str, list[tuple[int, int]]]:
-    """Per pattern, the ranges of the seeded order whose documents hold its rest of words.
+def _take_until_full(spark: SparkSession, sized: DataFrame, wanted: dict[str, tuple[int, int]], runs: dict) -> dict[str, tuple[int, int]]:
+    """Add the runs up to where each pattern's rest is reached, and behind it what fits of the next documents.
 
-    The order is searched like a tree: sums per stretch find the stretch in
-    which the rest is reached, then that stretch is searched, until few
-    enough documents are left. No step sorts or gathers a pattern's documents.
+    ``wanted`` has the place from which to take and the rest; so has the result, for patterns that need more.
     """
-    spark = work.spark
-    ranges: dict[str, list[tuple[int, int]]] = {p: [] for p in rests}
-    search = {p: (0, rest) for p, rest in rests.items() if rest > 0}
+    search = {p: (0, rest) for p, (_, rest) in wanted.items()}
     settle: list[tuple] = []
     for level in range(1, ORDER_BITS // LEVEL_BITS + 1):
         if not search:
             break
         shift = ORDER_BITS - LEVEL_BITS * level
-        at = small_table(spark, [(p, prefix, rest) for p, (prefix, rest) in search.items()], "pattern string, prefix long, rest long")
-        within = sized.join(at, "pattern").where(F.shiftright("place", shift + LEVEL_BITS) == F.col("prefix"))
+        at = small_table(
+            spark, [(p, prefix, rest, *wanted[p]) for p, (prefix, rest) in search.items()], "pattern string, prefix long, rest long, since long, most long"
+        )
+        within = sized.join(at, "pattern").where(
+            (F.shiftright("place", shift + LEVEL_BITS) == F.col("prefix")) & (F.col("place") >= F.col("since")) & (F.col("words") <= F.col("most"))
+        )
         sums = within.groupBy("pattern", "rest", F.shiftright("place", shift).alias("stretch")).agg(
             F.sum("words").alias("words"), F.count(F.lit(1)).alias("rows")
         )
@@ -164,28 +186,36 @@ def _taken_ranges(work: WorkTables, sized: DataFrame, rests: dict[str, int]) ->
         for r in reached.collect():
             found[r.pattern], far[r.pattern] = r.hit, r.far
         for p, (prefix, _) in list(search.items()):
-            first = prefix << (shift + LEVEL_BITS)
+            since, most = wanted[p]
+            first = max(since, prefix << (shift + LEVEL_BITS))
             hit = found.get(p)
             del search[p]
             if hit is None:  # the rest takes in everything here
-                ranges[p].append((first, ((prefix + 1) << (shift + LEVEL_BITS)) - 1))
+                runs[p].append((first, ((prefix + 1) << (shift + LEVEL_BITS)) - 1, most))
                 continue
             if (hit.stretch << shift) > first:
-                ranges[p].append((first, (hit.stretch << shift) - 1))
+                runs[p].append((first, (hit.stretch << shift) - 1, most))
             rest = hit.rest - (hit.upto - hit.words)
             if far[p] is not None or shift == 0:
                 # Stretches behind it give more documents to fill up with.
                 end = hit.stretch if far[p] is None else far[p]
-                settle.append((p, hit.stretch << shift, ((end + 1) << shift) - 1, rest))
+                settle.append((p, max(since, hit.stretch << shift), ((end + 1) << shift) - 1, rest))
             else:
                 search[p] = (hit.stretch, rest)
-    if settle:
-        at = small_table(spark, settle, "pattern string, low long, high long, rest long")
-        last = sized.join(at, "pattern").where(F.col("place").between(F.col("low"), F.col("high")))
-        last = last.groupBy("pattern", "place", "rest").agg(F.sum("words").alias("words"))
-        for r in last.groupBy("pattern").applyInPandas(_fill, "pattern string, first long, last long").collect():
-            ranges[r.pattern].append((r.first, r.last))
-    return ranges
+    if not settle:
+        return {}
+    ends = {p: high + 1 for p, _, high, _ in settle}
+    at = small_table(spark, settle, "pattern string, low long, high long, rest long")
+    # A document longer than the rest can't fit.
+    last = sized.join(at, "pattern").where(F.col("place").between(F.col("low"), F.col("high")) & (F.col("words") <= F.col("rest")))
+    last = last.groupBy("pattern", "place", "rest").agg(F.sum("words").alias("words"), F.max("words").alias("longest"))
+    left = {p: rest for p, _, _, rest in settle}
+    for r in last.groupBy("pattern").applyInPandas(_fill, "pattern string, first long, last long, most long").collect():
+        if r.first is None:
+            left[r.pattern] = r.most
+        else:
+            runs[r.pattern].append((r.first, r.last, r.most))
+    return {p: (ends[p], rest) for p, rest in left.items() if rest > 0 and ends[p] < 1 << ORDER_BITS}
 
 
 def mix_sources(docs: DataFrame, sources: Column, size: Column, quotas, max_copies: int = 2, seed: int = 17) -> DataFrame:
@@ -205,10 +235,11 @@ def mix_sources(docs: DataFrame, sources: Column, size: Column, quotas, max_copi
     pattern, place = free_name(docs, "pattern"), free_name(docs, "place")
     key = F.to_json(F.array_sort(F.array_distinct(sources)))
     order = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in docs.columns]), 64 - ORDER_BITS)
+    length = F.coalesce(size.cast("long"), F.lit(0))
     keyed = docs.withColumns({pattern: F.coalesce(key, F.lit("[]")), place: order})
     sized = work.write(
         "sized",
-        keyed.select(F.col(pattern).alias("pattern"), F.col(place).alias("place"), F.coalesce(size.cast("long"), F.lit(0)).alias("words")),
+        keyed.select(F.col(pattern).alias("pattern"), F.col(place).alias("place"), length.alias("words")),
     )
     # One row per membership pattern.
     totals = {r.pattern: r.words for r in sized.groupBy("pattern").agg(F.sum("words").alias("words")).collect()}
@@ -221,13 +252,13 @@ def mix_sources(docs: DataFrame, sources: Column, size: Column, quotas, max_copi
         quotas = quotas(by_source)
     take = dict(zip(sorted(totals), route_words(patterns, quotas, max_copies), strict=True))
     whole = {p: take[p] // totals[p] if totals[p] else 0 for p in totals}
-    ranges = _taken_ranges(work, sized, {p: take[p] - whole[p] * totals[p] for p in totals})
+    runs = _taken_runs(work, sized, {p: take[p] - whole[p] * totals[p] for p in totals})
     work.remove("sized")
 
     plan = small_table(
-        spark, [(p, int(whole[p]), ranges[p]) for p in totals], f"`{pattern}` string, _whole int, _ranges array<struct<first:long,last:long>>"
+        spark, [(p, int(whole[p]), runs[p]) for p in totals], f"`{pattern}` string, _whole int, _runs array<struct<first:long,last:long,most:long>>"
     )
-    more = F.exists("_ranges", lambda r: F.col(place).between(r["first"], r["last"])).cast("int")
+    more = F.exists("_runs", lambda r: F.col(place).between(r["first"], r["last"]) & (length <= r["most"])).cast("int")
     return keyed.join(plan, pattern).select(*[f"`{c}`" for c in docs.columns], (F.col("_whole") + more).alias("copies"))
 
 

@@ -73,6 +73,16 @@ def test_mix_meets_every_target_and_repeats_itself(spark, odd_docs):
     assert mixing.mix_sources(odd_docs.limit(0), F.array("source"), F.length("text"), mixing.rotating_quotas).count() == 0
 
 
+@pytest.mark.parametrize("settle", [mixing.SETTLE_ROWS, 40])
+def test_a_giant_document_at_the_cut_is_the_only_one_left_out(spark, monkeypatch, settle):
+    monkeypatch.setattr(mixing, "SETTLE_ROWS", settle)
+    docs = spark.range(3001).select(F.col("id").alias("doc_id"), F.when(F.col("id") == 3000, 1_000_000).otherwise(100 + F.col("id") % 7).alias("words"))
+    for seed in (1, 2, 3):
+        mixed = mixing.mix_sources(docs, F.array(F.lit("a")), F.col("words"), {"a": 280_000}, seed=seed)
+        taken, giants = mixed.agg(F.sum(F.col("words") * F.col("copies")), F.sum(F.when(F.col("doc_id") == 3000, F.col("copies")))).first()
+        assert 280_000 - 100 < taken <= 280_000 and giants == 0
+
+
 # -- near copies -------------------------------------------------------------
 
 
