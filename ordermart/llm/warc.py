@@ -28,6 +28,9 @@ RECORD_SCHEMA = """path string, kind string, start long, end long, reason string
     target_uri string, refers_to string, payload_bytes long, payload_digest string, payload binary"""
 _GZIP = b"\x1f\x8b\x08"
 _VERSION = re.compile(rb"WARC/1\.[01]\r\n")
+_STARTS = re.compile(re.escape(_GZIP) + rb"|" + _VERSION.pattern)
+# Compressed bytes that are unpacked at a time.
+UNPACK_BYTES = 64 << 10
 _GUARD = zlib.compress(b"", 9, 31)
 _DATE = "2026-01-01T00:00:00Z"
 
@@ -154,52 +157,107 @@ def _parse(raw: bytes, at: int) -> tuple[dict, int]:
     }, end + 4
 
 
-def _member(data: bytes, at: int) -> tuple[bytes, int]:
-    """The unpacked gzip member at ``at`` and its end."""
-    unpack = zlib.decompressobj(31)
-    try:
-        raw = unpack.decompress(memoryview(data)[at:])
-    except zlib.error as error:
-        raise Damaged(f"gzip: {error}") from None
-    if not unpack.eof:
-        raise Damaged("gzip member is cut off")
-    return raw, len(data) - len(unpack.unused_data)
+def _member(data: bytes, at: int, limit: int) -> tuple[bytes, int, str]:
+    """What the gzip member at ``at`` unpacks to before ``limit``, where that ends, and what stopped it early, if anything."""
+    unpack, parts, step = zlib.decompressobj(31), [], UNPACK_BYTES
+    while at < limit and not unpack.eof:
+        before = unpack.copy() if step > 1 else None
+        end = min(at + step, limit)
+        try:
+            parts.append(unpack.decompress(data[at:end]))
+        except zlib.error as error:
+            if before is None:
+                return b"".join(parts), at, f"gzip: {error}"
+            unpack, step = before, 1  # up to the very byte that fails
+            continue
+        at = end
+    return b"".join(parts), at - len(unpack.unused_data), "" if unpack.eof else "gzip member is cut off"
+
+
+def _records_in(raw: bytes, fault: str) -> Iterator[dict]:
+    """Records of an unpacked member, and a gap for each stretch between them that fails a check."""
+    at, gap, reason = 0, None, ""
+    while at < len(raw):
+        try:
+            record, end = _parse(raw, at)
+        except Damaged as error:
+            if gap is None:
+                gap, reason = at, str(error)
+            following = _VERSION.search(raw, at + 1)
+            at = following.start() if following else len(raw)
+            continue
+        if gap is not None:
+            yield {"kind": "gap", "reason": f"{reason} (unpacked bytes {gap} to {at})"}
+            gap = None
+        yield {"kind": "record", "reason": fault or None, **record}
+        at = end
+    if gap is not None or fault:
+        yield {"kind": "gap", "reason": f"{fault or reason} (unpacked bytes {at if gap is None else gap} to {at})"}
+
+
+def _next_start(data: bytes, at: int, raw: bytes) -> int:
+    """The next good plain record, or gzip member with a version line, from ``at`` on; else the end.
+
+    ``raw`` is what a damaged member before it unpacks to: records that the
+    member stores uncompressed are its own.
+    """
+    for found in _STARTS.finditer(data, at):
+        start = found.start()
+        if data[start : start + 3] == _GZIP:
+            if _VERSION.search(_member(data, start, len(data))[0]):
+                return start
+            continue
+        try:
+            _, end = _parse(data, start)
+        except Damaged:
+            continue
+        if data[start:end] not in raw:
+            return start
+    return len(data)
 
 
 def _at(data: bytes, at: int) -> tuple[list[dict], int]:
-    """All records that start at ``at``: one, or those of a gzip member."""
+    """Records and gaps of what starts at ``at``, and its end; ``Damaged`` if it has no good record."""
     if data[at : at + 3] != _GZIP:
         record, end = _parse(data, at)
-        return [record], end
-    raw, end = _member(data, at)
-    found, inner = [], 0
-    while inner < len(raw):
-        record, inner = _parse(raw, inner)
-        found.append(record)
+        return [{"kind": "record", **record}], end
+    raw, end, fault = _member(data, at, len(data))
+    if fault:
+        # The next member may have been unpacked as part of this one.
+        end = _next_start(data, at + 1, raw)
+        raw, _, fault = _member(data, at, end)
+    found = list(_records_in(raw, fault))
+    if (raw or fault) and not any(row["kind"] == "record" for row in found):
+        raise Damaged(fault or found[0]["reason"])
     return found, end
 
 
 def salvage(data: bytes) -> Iterator[dict]:
-    """Records of an archive in order, and a ``gap`` for each stretch of bytes that had to be skipped."""
+    """Records of an archive in order, and a ``gap`` for each stretch of bytes that had to be skipped.
+
+    A gap inside a gzip member has the member's positions, and its reason
+    names the unpacked bytes. Records of a member that fails its own check
+    have that check as ``reason``: unless they state a SHA-256 digest, their
+    payload may be damaged.
+    """
     at, gap, reason = 0, None, ""
-    starts = re.compile(re.escape(_GZIP) + rb"|" + _VERSION.pattern)
     while at < len(data):
         if data[at] == 0 and gap is None:  # zero padding between members
             at += 1
             continue
         try:
-            records, end = _at(data, at)
+            found, end = _at(data, at)
         except Damaged as error:
             if gap is None:
                 gap, reason = at, str(error)
-            following = starts.search(data, at + 1)
+            following = _STARTS.search(data, at + 1)
             at = following.start() if following else len(data)
             continue
         if gap is not None:
             yield {"kind": "gap", "start": gap, "end": at, "reason": reason}
             gap = None
-        for record in records:
-            yield {"kind": "record", "start": at, "end": end, **record}
+        for row in found:
+            yield {"start": at, "end": end, **row}
         at = end
     if gap is not None:
         yield {"kind": "gap", "start": gap, "end": len(data), "reason": reason}
@@ -230,7 +288,8 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
     """Rows of kind ``record`` and ``gap`` from the WARC files (plain or gzip) under ``path``.
 
     ``start`` and ``end`` are byte positions in the file. A gap has the
-    ``reason`` of the first failed check. A revisit has no payload of its own.
+    ``reason`` of the first failed check; a record has one if its gzip member
+    failed a check elsewhere (see ``salvage``). A revisit has no payload of its own.
     An empty file has no rows. Each file is read whole by one task.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)

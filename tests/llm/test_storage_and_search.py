@@ -59,6 +59,24 @@ def test_damaged_archives_lose_only_the_damaged_record(pack):
     assert not list(warc.salvage(b"")) and [r["kind"] for r in warc.salvage(b"no archive")] == ["gap"]
 
 
+@pytest.mark.parametrize("level", [0, 6])
+def test_a_damaged_member_gives_back_its_good_records(level):
+    # The archives are damaged on purpose for this test.
+    parts = [record(i, os.urandom(3000)) for i in range(9)]
+    ids = lambda data: [int(r["record_id"][6:]) for r in warc.salvage(data) if r["kind"] == "record"]
+    gaps = lambda data: sum(r["kind"] == "gap" for r in warc.salvage(data))
+    member = lambda some: zlib.compress(b"".join(some), level, 31)
+    bad = member([*parts[:3], parts[3].replace(b"Content-Length: 3", b"Content-Length: 4"), *parts[4:6]])
+    assert ids(bad + member(parts[6:])) == [0, 1, 2, 4, 5, 6, 7, 8] and gaps(bad) == 1
+    whole = member(parts[:6])
+    cut = whole[: len(whole) * 3 // 4]
+    assert ids(cut) == [0, 1, 2, 3] and gaps(cut) == 1
+    assert ids(cut + member(parts[6:])) == [0, 1, 2, 3, 6, 7, 8]
+    assert ids(cut + parts[6] + parts[7]) == [0, 1, 2, 3, 6, 7]
+    unchecked = whole[:-8] + bytes(8) + member(parts[6:])
+    assert ids(unchecked) == list(range(9)) and gaps(unchecked) == 1
+
+
 # -- tokens ------------------------------------------------------------------
 
 
