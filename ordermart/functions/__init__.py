@@ -11,6 +11,7 @@ from ordermart.functions.expressions import (
     repeat_buyer_flag,
     round_half_away,
     utc_wall_time,
+    wall_micros,
     wall_time_as_utc,
 )
 
@@ -25,5 +26,6 @@ __all__ = [
     "repeat_buyer_flag",
     "round_half_away",
     "utc_wall_time",
+    "wall_micros",
     "wall_time_as_utc",
 ]

@@ -73,3 +73,10 @@ def exact_decimal(rate: Column | str, precision: int = 38, scale: int = 18) -> C
 def round_half_away(value: Column) -> Column:
     """Round a DECIMAL to a whole number, halves away from zero, as BIGINT."""
     return F.round(value, 0).cast("bigint")
+
+
+def wall_micros(wall: Column | str) -> Column:
+    """A TIMESTAMP_NTZ as microseconds since 1970 on its own clock, whatever the session's time zone."""
+    col = F.col(wall) if isinstance(wall, str) else wall
+    seconds = F.unix_date(F.to_date(col)) * 86_400 + F.hour(col) * 3_600 + F.minute(col) * 60
+    return (seconds.cast("bigint") * 1_000_000 + F.extract(F.lit("SECOND"), col) * 1_000_000).cast("bigint")

@@ -445,7 +445,7 @@ def order_events(orders: DataFrame, changes: DataFrame, cancellations: DataFrame
     changed = changes.select(*values, F.lit(1).alias("source"), "change_id")
     cancelled = cancellations.select("id", "_synced_at", F.lit(2).alias("source"), F.lit(0).cast("bigint").alias("change_id"))
     events = first.unionByName(changed).unionByName(cancelled, allowMissingColumns=True)
-    return latest_per_key(events, ["id", "_synced_at"], ["source", "change_id"]).drop("change_id")
+    return latest_per_key(events, ["id", "_synced_at"], ["source", "change_id"])
 
 
 def order_history(orders: DataFrame, changes: DataFrame, cancellations: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from ordermart.sinks.materialize import (
     incremental_upsert,
     materialize_table,
     materialize_view,
+    merge_newer,
     small_incremental,
 )
 from ordermart.sinks.versioned import VersionedTable
@@ -15,5 +16,6 @@ __all__ = [
     "incremental_upsert",
     "materialize_table",
     "materialize_view",
+    "merge_newer",
     "small_incremental",
 ]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermart.operators.joins import union_all
 from ordermart.operators.upsert import upsert, validate_batch
+from ordermart.operators.versions import newer_rows
 from ordermart.sinks.versioned import VersionedTable
 from ordermart.sources import literal_rows
 
@@ -47,6 +48,19 @@ def incremental_load(
     return materialize_table(incremental_upsert(existing, batch, unique_key), target)
 
 
+def merge_newer(table: VersionedTable, batch: DataFrame, batch_id: int, key: str, order_by: list[str]) -> None:
+    """Upsert the rows of a batch that are newer than the stored ones, once per batch id.
+
+    The stored table decides which version wins, so the order of the batches
+    doesn't matter and a stream keeps no state of its own. Only the buckets
+    that hold the batch's keys are read.
+    """
+    table.refresh()
+    if batch_id not in table.applied_batches():
+        stored = table.read_near(batch) if table.exists() else None
+        table.merge(newer_rows(batch, stored, key, order_by), batch_id=batch_id)
+
+
 def small_incremental(spark: SparkSession, target: VersionedTable) -> DataFrame:
     """The keyed demo table: (1, 'something') on the first run; later runs also send
     (2, 'nothing') and resend key 1, so the key holds the table at two rows."""

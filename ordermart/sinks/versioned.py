@@ -1,4 +1,4 @@
-"""A keyed Parquet table kept as immutable versions and a commit log.
+"""A keyed Parquet table kept as immutable commits, in folders by key hash.
 
 Plain Parquet has no transactions: overwriting a path that a query reads
 deletes the data first. So every write goes to a new folder, and a version
@@ -8,50 +8,72 @@ reader sees, and the previous version stays readable. One writer at a time
 is assumed; two writers racing for a version number fail on the commit
 record instead of overwriting each other.
 
-Versions are either snapshots (the whole table) or deltas (upserted rows
-only). A delta costs as much as its batch; a read resolves the deltas since
-the last snapshot by key, and after ``compact_every`` deltas a new snapshot
-is written, so reads stay bounded. The log records the batch id of each
-commit, which lets loaders and stream sinks skip batches already applied.
-
-Storage is any folder Spark can write (HDFS, object stores, a local disk in
-tests); all I/O, including the log, goes through Spark readers and writers.
+A keyed table is cut into buckets by a hash of its key, as partition folders
+of each commit. A commit is either a snapshot (all rows of some buckets) or a
+delta (upserted rows only). Reads apply the deltas since a bucket's last
+snapshot by key. A bucket that ``compact_every`` deltas have touched gets a
+new snapshot; buckets without changes are never rewritten. Who knows the keys
+in question reads only their buckets (``read_near``).
+
+The log records the batch id of each commit, which lets loaders and stream
+sinks skip batches already applied. Storage is any folder Spark can write
+(HDFS, object stores, a local disk in tests); all I/O, including the log,
+goes through Spark readers and writers.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+import re
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ordermart.operators.upsert import upsert
 from ordermart.operators.versions import latest_per_key
 
-COMMIT_SCHEMA = "version BIGINT, kind STRING, data_path STRING, batch_id BIGINT, committed_at TIMESTAMP"
+COMMIT_SCHEMA = (
+    "version BIGINT, kind STRING, folder STRING, batch_id BIGINT, buckets BIGINT, touched ARRAY<BIGINT>, schema STRING, note STRING, committed_at TIMESTAMP"
+)
 SNAPSHOT = "snapshot"
 DELTA = "delta"
+# Buckets of a new keyed table. A large table needs enough for one bucket's rows to be cheap to rewrite.
+BUCKETS = 16
 
 
 @dataclass(frozen=True)
 class Commit:
+    """``folder`` sorts like ``version``. ``touched`` lists the buckets it wrote (a snapshot of all has none listed)."""
+
     version: int
     kind: str
-    data_path: str
+    folder: str
     batch_id: int | None
+    buckets: int
+    touched: tuple[int, ...] | None
+    schema: str
+    note: str | None
 
 
 class VersionedTable:
-    """A table at ``path``; ``key`` names the upsert key for delta commits."""
+    """A table at ``path``; ``key`` names the upsert key for delta commits.
 
-    def __init__(self, spark: SparkSession, path: str, key: str | list[str] | None = None, compact_every: int = 8):
+    ``buckets`` is for a new table; a stored one keeps its number. A table
+    without a key has no buckets and takes whole replacements only.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str | list[str] | None = None, compact_every: int = 8, buckets: int = BUCKETS):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = [key] if isinstance(key, str) else (list(key) if key else None)
         self.compact_every = compact_every
+        self.new_buckets = buckets if key else 1
         self._log: list[Commit] | None = None
 
     # -- log -------------------------------------------------------------
@@ -76,13 +98,14 @@ class VersionedTable:
                 .option("recursiveFileLookup", "true")
                 .json(f"{self.path}/_commits")
             )
-            rows = log.collect()
+            rows = log.drop("committed_at").collect()
         except AnalysisException:
             return []
-        return sorted((Commit(r.version, r.kind, r.data_path, r.batch_id) for r in rows), key=lambda c: c.version)
+        found = [Commit(*r[:5], None if r.touched is None else tuple(r.touched), r.schema, r.note) for r in rows]
+        return sorted(found, key=lambda c: c.version)
 
     def exists(self) -> bool:
-        return any(c.kind == SNAPSHOT for c in self.commits())
+        return bool(self.commits())
 
     def applied_batches(self) -> set[int]:
         return {c.batch_id for c in self.commits() if c.batch_id is not None}
@@ -96,66 +119,120 @@ class VersionedTable:
         commits = self.commits()
         return commits[-1].version if commits else None
 
-    # -- reading ---------------------------------------------------------
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of ``version`` (default: the latest).
+    # -- buckets ---------------------------------------------------------
+    def _bucket(self, keys: list[str], schema: StructType, buckets: int) -> Column:
+        """The bucket of a key. Values are hashed in their stored types, as equal numbers of other types hash differently."""
+        return F.pmod(F.xxhash64(*[F.col(k).cast(schema[k].dataType) for k in keys]), F.lit(buckets)).cast("int")
 
-        That is the last snapshot at or before it, with the later deltas up
-        to it applied by key.
-        """
-        commits = self.commits()
-        if version is not None:
-            commits = [c for c in commits if c.version <= version]
-        snapshots = [i for i, c in enumerate(commits) if c.kind == SNAPSHOT]
-        if not snapshots:
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that hold the keys of ``rows``: at most as many numbers as the table has buckets."""
+        last = self.commits()[-1]
+        schema = StructType.fromJson(json.loads(last.schema))
+        found = rows.select(self._bucket(self.key, schema, last.buckets).alias("bucket")).distinct().collect()
+        return sorted(r.bucket for r in found)
+
+    # -- reading ---------------------------------------------------------
+    def _scan(self, commits: list[Commit]) -> DataFrame:
+        """The rows of some commits as written, with ``_commit`` and ``_bucket``."""
+        schema = StructType.fromJson(json.loads(commits[-1].schema)).add("_commit", "string").add("_bucket", "integer")
+        paths = [f"{self.path}/data/_commit={c.folder}" for c in commits]
+        return self.spark.read.schema(schema).option("basePath", f"{self.path}/data").parquet(*paths)
+
+    def _layers(self, commits: list[Commit]) -> tuple[list[Commit | None], list[list[Commit]]]:
+        """Per bucket, its last snapshot and the deltas that touched it since."""
+        buckets = commits[-1].buckets
+        base: list[Commit | None] = [None] * buckets
+        later: list[list[Commit]] = [[] for _ in range(buckets)]
+        for c in commits:
+            for b in range(buckets) if c.touched is None else c.touched:
+                if c.kind == SNAPSHOT:
+                    base[b], later[b] = c, []
+                else:
+                    later[b].append(c)
+        return base, later
+
+    def read(self, version: int | None = None, buckets: list[int] | None = None) -> DataFrame:
+        """The table as of ``version`` (default: the latest), or only some of its buckets."""
+        commits = [c for c in self.commits() if version is None or c.version <= version]
+        if not commits:
             raise FileNotFoundError(f"no committed version at {self.path}")
-        base_at = snapshots[-1]
-        base = self.spark.read.parquet(commits[base_at].data_path)
-        deltas = commits[base_at + 1 :]
-        if not deltas:
-            return base
+        base, later = self._layers(commits)
+        wanted = range(len(base)) if buckets is None else buckets
+        columns = StructType.fromJson(json.loads(commits[-1].schema)).names
+        starts = F.array(*[F.lit(c.folder if c else "") for c in base])
+        here = F.lit(True) if buckets is None else F.col("_bucket").isin(list(buckets))
+
+        def rows(parts: list[list[Commit]], condition: Column) -> DataFrame | None:
+            needed = sorted({c for part in parts for c in part}, key=lambda c: c.version)
+            return self._scan(needed).where(here & condition) if needed else None
+
+        bases = [[base[b]] for b in wanted if base[b]]
+        one = buckets is None and len({c for (c,) in bases}) == 1
+        stored = rows(bases, F.lit(True) if one else F.col("_commit") == F.get(starts, F.col("_bucket")))
+        if stored is None:
+            stored = self._scan(commits[-1:]).where(F.lit(False))
+        sent = rows([later[b] for b in wanted], F.col("_commit") > F.get(starts, F.col("_bucket")))
+        if sent is None:
+            return stored.select(*columns)
         if self.key is None:
             raise ValueError("a table with delta commits needs a key")
-        sent = None
-        for c in deltas:
-            part = self.spark.read.parquet(c.data_path).withColumn("_version", F.lit(c.version))
-            sent = part if sent is None else sent.unionByName(part)
-        newest = latest_per_key(sent, self.key, ["_version"]).drop("_version")
-        return upsert(base, newest, self.key)
+        newest = latest_per_key(sent.drop("_bucket"), self.key, ["_commit"])
+        return upsert(stored.select(*columns), newest.select(*columns), self.key)
 
-    def read_commit(self, version: int) -> DataFrame:
-        """Only the rows that ``version`` wrote."""
-        return self.spark.read.parquet(next(c.data_path for c in self.commits() if c.version == version))
+    def read_near(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """The buckets that hold the keys of ``rows``, and so every stored row with one of these keys."""
+        return self.read(version, self.buckets_of(rows))
 
-    # -- writing ---------------------------------------------------------
-    def _next_version(self, commits: list[Commit]) -> int:
-        return commits[-1].version + 1 if commits else 0
+    def read_commit(self, *versions: int) -> DataFrame:
+        """Only the rows that these versions wrote."""
+        chosen = [c for c in self.commits() if c.version in versions]
+        return self._scan(chosen).drop("_commit", "_bucket")
 
-    def _commit(self, df: DataFrame, kind: str, batch_id: int | None) -> int:
+    # -- writing ---------------------------------------------------------
+    def _commit(
+        self, df: DataFrame, kind: str, batch_id: int | None, touched: list[int] | None = None, note: str | None = None, accept: Callable[[], bool] | None = None
+    ) -> int | None:
         commits = self.commits()
-        version = self._next_version(commits)
-        data_path = f"{self.path}/data/{version:012d}-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(data_path)
-        record = self.spark.createDataFrame(
-            [(version, kind, data_path, batch_id, dt.datetime.now(dt.timezone.utc))], COMMIT_SCHEMA
-        )
+        version = commits[-1].version + 1 if commits else 0
+        buckets = commits[-1].buckets if commits and kind == DELTA or touched is not None else self.new_buckets
+        folder = f"{version:012d}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.path}/data/_commit={folder}"
+        if self.key:
+            placed = df.withColumn("_bucket", self._bucket(self.key, df.schema, buckets))
+            # Spark splits large buckets and joins small ones into tasks of similar size.
+            placed.hint("rebalance", "_bucket").write.mode("errorifexists").partitionBy("_bucket").parquet(path)
+        else:
+            df.withColumn("_bucket", F.lit(0)).write.mode("errorifexists").partitionBy("_bucket").parquet(path)
+        if accept is not None and not accept():
+            return None
+        schema = df.schema.json()
+        commit = Commit(version, kind, folder, batch_id, buckets, None if touched is None else tuple(touched), schema, note)
+        if kind == DELTA:
+            files = self._scan([commit]).inputFiles()
+            touched = sorted({int(b) for f in files for b in re.findall(r"/_bucket=(\d+)/", f)})
+            commit = Commit(version, kind, folder, batch_id, buckets, tuple(touched), schema, note)
+        row = (version, kind, folder, batch_id, buckets, touched, schema, note, dt.datetime.now(dt.timezone.utc))
+        record = self.spark.createDataFrame([row], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("errorifexists").json(f"{self.path}/_commits/{version:012d}")
-        self._log = commits + [Commit(version, kind, data_path, batch_id)]
+        self._log = commits + [commit]
         return version
 
-    def replace(self, df: DataFrame, batch_id: int | None = None) -> int:
-        """Commit ``df`` as the whole table (a snapshot)."""
-        return self._commit(df, SNAPSHOT, batch_id)
+    def replace(self, df: DataFrame, batch_id: int | None = None, note: str | None = None, accept: Callable[[], bool] | None = None) -> int | None:
+        """Commit ``df`` as the whole table.
 
-    def merge(self, batch: DataFrame, batch_id: int | None = None) -> int:
-        """Commit ``batch`` as upserted rows (one row per key), compacting when due."""
+        ``accept`` is asked once all rows are written; if it declines, nothing
+        is committed, the former version stays, and the result is None.
+        ``note`` is kept in the log.
+        """
+        return self._commit(df, SNAPSHOT, batch_id, note=note, accept=accept)
+
+    def merge(self, batch: DataFrame, batch_id: int | None = None, note: str | None = None) -> int:
+        """Commit ``batch`` as upserted rows (one row per key), then compact the buckets that are due."""
         if self.key is None:
             raise ValueError("merge needs a key")
         if not self.exists():
-            return self.replace(batch, batch_id)
-        version = self._commit(batch, DELTA, batch_id)
-        commits = self.commits()
-        last_snapshot = max(i for i, c in enumerate(commits) if c.kind == SNAPSHOT)
-        if len(commits) - 1 - last_snapshot >= self.compact_every:
-            version = self._commit(self.read(), SNAPSHOT, None)
-        return version
+            return self.replace(batch, batch_id, note)
+        stored = StructType.fromJson(json.loads(self.commits()[-1].schema))
+        version = self._commit(batch.select(*[F.col(f.name).cast(f.dataType) for f in stored]), DELTA, batch_id, note=note)
+        due = [b for b, deltas in enumerate(self._layers(self.commits())[1]) if len(deltas) >= self.compact_every]
+        return self._commit(self.read(buckets=due), SNAPSHOT, None, due) if due else version

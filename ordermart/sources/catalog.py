@@ -21,6 +21,7 @@ PHYSICAL_NAMES = {
     "stores": "shop_stores",
     "supplies": "shop_supplies",
     "order_changes": "shop_order_changes",
+    "order_cancellations": "shop_order_cancellations",
 }
 
 # The columns that staging reads from each raw table, in order.

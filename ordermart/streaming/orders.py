@@ -16,8 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators.versions import latest_per_key
-from ordermart.sinks import VersionedTable
+from ordermart.sinks import VersionedTable, merge_newer
 from ordermart.sources import ShopSources
 
 ORDER_COLUMNS = ["id", "customer", "ordered_at", "store_id", "subtotal", "tax_paid", "order_total", "_synced_at"]
@@ -42,28 +41,6 @@ def file_stream(
     return reader.parquet(tables)
 
 
-def newer_rows(batch: DataFrame, stored: DataFrame | None, key: str, order_by: list[str]) -> DataFrame:
-    """Per key, the newest row of ``batch``, unless ``stored`` has one at least as new."""
-    newest = latest_per_key(batch, key, order_by)
-    if stored is None:
-        return newest
-    known = stored.select(F.col(key).alias("_key"), F.struct(*order_by).alias("_known"))
-    newer = F.col("_key").isNull() | (F.struct(*order_by) > F.col("_known"))
-    return newest.join(known, F.col(key) == F.col("_key"), "left").where(newer).select(*batch.columns)
-
-
-def merge_newer(table: VersionedTable, batch: DataFrame, epoch_id: int, key: str, order_by: list[str]) -> None:
-    """Upsert the rows of a micro-batch that are newer than the stored ones, once per epoch.
-
-    The stored table decides which version wins, so the stream keeps no
-    state of its own, however many keys it has seen.
-    """
-    table.refresh()
-    if epoch_id not in table.applied_batches():
-        stored = table.read() if table.exists() else None
-        table.merge(newer_rows(batch, stored, key, order_by), batch_id=epoch_id)
-
-
 def idempotent_upsert(table: VersionedTable, columns: list[str]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function: upsert the micro-batch once per epoch."""
 
@@ -176,7 +153,7 @@ def customer_totals_stream(
         changed = orders_table.read_commit(committed).select("id", "customer")
         touched = changed.select("customer")
         if committed > 0:
-            before = orders_table.read(committed - 1)
+            before = orders_table.read_near(changed, committed - 1)
             touched = touched.union(before.join(changed.select("id"), "id", "left_semi").select("customer"))
         touched = touched.where(F.col("customer").isNotNull()).distinct()
         current = orders_table.read().join(touched, "customer", "left_semi")

@@ -70,16 +70,33 @@ def test_failed_write_keeps_old_version(spark, scratch):
     assert fresh.applied_batches() == set()
 
 
-def test_deltas_compact_and_read_by_version(spark, scratch):
-    table = VersionedTable(spark, f"{scratch}/t", key="id", compact_every=2)
-    table.replace(spark.createDataFrame([(1, "a"), (2, "b")], SCHEMA))
-    table.merge(spark.createDataFrame([(2, "c")], SCHEMA), batch_id=1)
-    table.merge(spark.createDataFrame([(3, "d")], SCHEMA), batch_id=2)
-    table.merge(spark.createDataFrame([(1, "e")], SCHEMA), batch_id=3)
-    assert rows(table.read()) == [(1, "e"), (2, "c"), (3, "d")]
-    assert rows(table.read(version=1)) == [(1, "a"), (2, "c")]
-    assert [c.kind for c in table.commits()].count("snapshot") == 2
-    assert table.applied_batches() == {1, 2, 3}
+def test_only_buckets_with_many_deltas_are_rewritten(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/t", key="id", compact_every=2, buckets=4)
+    stored = {i: "a" for i in range(40)}
+    table.replace(spark.createDataFrame([*stored.items()], SCHEMA))
+    states = [dict(stored)]
+    for batch, sent in enumerate([{1: "b", 90: "b"}, {1: "c"}, {2: "d"}, {1: "e", 3: "e"}], start=1):
+        table.merge(spark.createDataFrame([*sent.items()], SCHEMA), batch_id=batch)
+        stored |= sent
+        states.append(dict(stored))
+    fresh = VersionedTable(spark, f"{scratch}/t", key="id")
+    for batch, state in enumerate(states):
+        version = fresh.version_of_batch(batch) if batch else 0
+        assert rows(fresh.read(version)) == sorted(state.items(), key=repr)
+    first = fresh.buckets_of(spark.createDataFrame([(1, "")], SCHEMA))
+    rewritten = [c for c in fresh.commits()[1:] if c.kind == "snapshot"]
+    assert rewritten and all(len(c.touched) < 4 for c in rewritten) and rewritten[0].touched == tuple(first)
+    assert fresh.applied_batches() == {1, 2, 3, 4}
+
+
+def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/t", key="id", buckets=8)
+    table.replace(spark.range(1000).selectExpr("id", "'a' AS text"))
+    table.merge(spark.createDataFrame([(5, "b")], SCHEMA), batch_id=1)
+    near = table.read_near(spark.createDataFrame([(5, "")], SCHEMA))
+    assert near.where("id = 5").collect() == [(5, "b")]
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [(_bucket" in plan.replace("isnotnull(_bucket#", "(_bucket#") and near.count() < 300
 
 
 def test_validate_batch_checks_columns(spark):
