@@ -17,15 +17,14 @@ in question reads only their buckets (``read_near``).
 
 The log records the batch id of each commit, which lets loaders and stream
 sinks skip batches already applied. Storage is any folder Spark can write
-(HDFS, object stores, a local disk in tests); all I/O, including the log,
-goes through Spark readers and writers.
+(HDFS, object stores, a local disk in tests); rows and log records go through
+Spark readers and writers.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
-import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -208,15 +207,23 @@ class VersionedTable:
         schema = df.schema.json()
         commit = Commit(version, kind, folder, batch_id, buckets, None if touched is None else tuple(touched), schema, note)
         if kind == DELTA:
-            files = self._scan([commit]).inputFiles()
-            touched = sorted({int(b) for f in files for b in re.findall(r"/_bucket=(\d+)/", f)})
+            touched = self._written_buckets(path)
             commit = Commit(version, kind, folder, batch_id, buckets, tuple(touched), schema, note)
-        row = (version, kind, folder, batch_id, buckets, touched, schema, note, dt.datetime.now(dt.timezone.utc))
-        record = self.spark.createDataFrame([row], COMMIT_SCHEMA)
+        values = (version, kind, folder, batch_id, buckets, touched, schema, note, dt.datetime.now(dt.timezone.utc))
+        names = [c.split()[0] for c in COMMIT_SCHEMA.split(", ")]
+        record = self.spark.range(1).select(*[F.lit(value).alias(name) for name, value in zip(names, values, strict=True)])
         record.coalesce(1).write.mode("errorifexists").json(f"{self.path}/_commits/{version:012d}")
         self._log = commits + [commit]
         return version
 
+    def _written_buckets(self, path: str) -> list[int]:
+        """The buckets for which a commit has a folder."""
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        found = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+        names = [status.getPath().getName() for status in found]
+        return sorted(int(name.removeprefix("_bucket=")) for name in names if name.startswith("_bucket="))
+
     def replace(self, df: DataFrame, batch_id: int | None = None, note: str | None = None, accept: Callable[[], bool] | None = None) -> int | None:
         """Commit ``df`` as the whole table.
 
