@@ -7,12 +7,13 @@ committed version readable and the next run resumes after it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermart.operators.upsert import guard_keys, validate_batch
+from ordermart.operators.upsert import guard_keys, upsert, validate_batch
 from ordermart.plans import incremental as inc
-from ordermart.plans import models as m
 from ordermart.plans import staging as s
 from ordermart.session import new_run_path
 from ordermart.sinks import VersionedTable
@@ -79,45 +80,88 @@ def orders_incremental_load(
     return load_orders_table(spark, source_dir, table, last_batch)
 
 
+class StoredDimension:
+    """The customer dimension kept under ``root``, next to the orders table that it reflects.
+
+    The stored table has one row per customer. Each version holds only rows
+    that changed, and records the batch of order changes that it reflects and
+    a mark of the items and products that it was computed from.
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, root: str):
+        self.spark, self.source_dir = spark, source_dir
+        self.orders = VersionedTable(spark, f"{root}/orders", key="order_id")
+        self.table = VersionedTable(spark, f"{root}/dim_customers", key="customer_id")
+        src = ShopSources(spark, source_dir)
+        self.changes = src.raw("order_changes")
+        self.customers = s.stg_customers(src.raw("customers"))
+        self.items = s.stg_order_items(src.raw("items"))
+        self.products = s.stg_products(src.raw("products"))
+        self.supplies = s.stg_supplies(src.raw("supplies"))
+        self.mark = inc.content_mark(self.items, self.products.select("product_id", "product_price"))
+
+    def refresh(self, batch: int) -> DataFrame:
+        """The dimension after ``batch``, stored as a new version unless a later batch is stored already.
+
+        Recomputed are the customers whose orders changed since the last
+        version at or before the batch (old and new owners), and new or renamed
+        ones; all, if items or products changed.
+        """
+        parts = (self.customers, self.orders_after(batch), self.items, self.products, self.supplies)
+        done = [b for b in self.table.applied_batches() if b <= batch]
+        if not done:
+            changed = inc.dimension_changes(None, None, *parts)
+            if self.table.exists():
+                return changed
+            self.table.replace(changed, batch, note=self.mark)
+            return self.table.read()
+        version = self.table.version_of_batch(max(done))
+        known = self.table.read(version)
+        commit = next(c for c in self.table.commits() if c.version == version)
+        touched = None
+        if commit.note == self.mark:
+            sent = self.changes.where((F.col("batch_id") > max(done)) & (F.col("batch_id") <= batch)).transform(inc.as_order_table)
+            before = self.orders.read_near(sent, self.orders.version_of_batch(max(done)))
+            touched = inc.touched_customers(before, sent).union(inc.new_or_renamed(self.customers, known))
+        changed = inc.dimension_changes(known, touched, *parts)
+        if batch < max(self.table.applied_batches()):
+            return upsert(known, changed, "customer_id")
+        self.table.merge(changed, batch, note=self.mark)
+        return self.table.read()
+
+    def orders_after(self, batch: int) -> DataFrame:
+        return load_orders_table(self.spark, self.source_dir, self.orders, batch)
+
+
 def dim_customers_after_changes(
     spark: SparkSession, source_dir: str, last_batch: int = LAST_BATCH, target: str | None = None
 ) -> DataFrame:
-    """The customer dimension on the orders table after the change batches.
+    """The customer dimension on the orders table after the change batches, refreshing only what changed.
 
-    The dimension is built once on the initial orders table. Each of its
-    versions records the batch that it reflects. A run starts from the newest
-    one up to ``last_batch`` and recomputes only customers whose orders the
-    later batches changed (their old and new owners), also when a former run
-    merged those batches but stopped before it refreshed the dimension.
+    With a stored ``target``, a run starts from its newest version up to
+    ``last_batch``, also when a former run merged orders but stopped before it
+    refreshed the dimension. New customers, items and prices are followed too.
     """
-    root = target or new_run_path(spark, "dim_customers_after_changes")
-    src = ShopSources(spark, source_dir)
-    orders_table = VersionedTable(spark, f"{root}/orders", key="order_id")
-    dim_table = VersionedTable(spark, f"{root}/dim_customers")
-    customers = s.stg_customers(src.raw("customers"))
-    items = s.stg_order_items(src.raw("items"))
-    products = s.stg_products(src.raw("products"))
-    supplies = s.stg_supplies(src.raw("supplies"))
-
-    if not dim_table.exists():
-        first = load_orders_table(spark, source_dir, orders_table, last_batch=0)
-        dim_table.replace(m.dim_customers(customers, first, m.int_order_items(items, first, products, supplies)), batch_id=0)
-    reflected = max(b for b in dim_table.applied_batches() if b <= last_batch)
-    known = dim_table.read(dim_table.version_of_batch(reflected))
-    if reflected == last_batch:
-        return known
-    base = load_orders_table(spark, source_dir, orders_table, last_batch=reflected)
-
-    sent = (
-        src.raw("order_changes")
-        .where((F.col("batch_id") > reflected) & (F.col("batch_id") <= last_batch))
-        .transform(inc.as_order_table)
-    )
-    touched = inc.touched_customers(base, sent)
-    orders = load_orders_table(spark, source_dir, orders_table, last_batch)
-    refreshed = inc.refresh_dim_customers(known, touched, customers, orders, items, products, supplies)
-    dim_table.replace(refreshed, batch_id=last_batch)
-    return dim_table.read()
+    stored = StoredDimension(spark, source_dir, target or new_run_path(spark, "dim_customers_after_changes"))
+    if not stored.table.exists():
+        stored.refresh(0)
+    return inc.dimension_rows(stored.refresh(last_batch), stored.customers)
+
+
+def dim_customers_history(
+    spark: SparkSession, source_dir: str, last_batch: int = LAST_BATCH, target: str | None = None, start: dt.date = dt.date(2026, 12, 31)
+) -> DataFrame:
+    """Each state of each customer over the versions of the dimension, with the dates when it was valid.
+
+    One version is committed per batch of order changes, the first without
+    any and dated ``start``. The history is read from what these versions
+    wrote; a stopped load goes on after its last version.
+    """
+    stored = StoredDimension(spark, source_dir, target or new_run_path(spark, "dim_customers_history"))
+    for batch in range(last_batch + 1):
+        if batch not in stored.table.applied_batches():
+            stored.refresh(batch)
+    return inc.dimension_periods(stored.table.read_batches(last_batch), start)
 
 
 _LATEST_CHANGES = """

@@ -11,14 +11,18 @@ from pyspark.sql import functions as F
 from ordermart.operators.quality import check_unique, constant_column, inject_duplicates
 from ordermart.plans import models as m
 from ordermart.plans import staging as s
+from ordermart.plans.views import VIEWS
 from ordermart.session import new_run_path, storage_root
-from ordermart.sinks import VersionedTable, materialize_table, materialize_view, small_incremental
-from ordermart.sources import ShopSources
+from ordermart.sinks import VersionedTable, live_view, load_checked, materialize_table, materialize_view, small_incremental
+from ordermart.sources import LISTED_COLUMNS, ShopSources
 
 # The dormant staging column of the order fact and its value.
 CONSTANT_COLUMN_NAME = "column_to_be_deleted"
 CONSTANT_COLUMN_VALUE = "shop"
 
+# Staged columns that must be filled before a table is published.
+DECLARED_NOT_NULL = {"stg_customers": ["customer_id"], "stg_orders": ["order_id"]}
+
 
 class Staged:
     """The six staged relations, each read and staged on first use."""
@@ -83,6 +87,33 @@ def stg_supplies(spark: SparkSession, source_dir: str) -> DataFrame:
     return stage(spark, source_dir).supplies
 
 
+def load_staged_tables(
+    spark: SparkSession, source_dir: str, not_null: dict[str, list[str]] | None = None, target: str | None = None
+) -> DataFrame:
+    """Store the six staged tables; one row per table and column with the rows and nulls that were written.
+
+    ``not_null`` declares columns that must be filled. A table with a null in
+    one of them is not published: its former version stays as it was. The
+    tables lie in ``<target>/<name>``.
+    """
+    st = stage(spark, source_dir)
+    staged = {
+        "stg_customers": st.customers,
+        "stg_orders": st.orders,
+        "stg_order_items": st.items,
+        "stg_products": st.products,
+        "stg_stores": st.stores,
+        "stg_supplies": st.supplies,
+    }
+    declared = DECLARED_NOT_NULL if not_null is None else not_null
+    root = target or new_run_path(spark, "staged")
+    rows = []
+    for name, df in staged.items():
+        counts, published = load_checked(df, VersionedTable(spark, f"{root}/{name}"), declared.get(name, []))
+        rows += [(name, column, counts["rows"], counts[f"null_{column}"], published) for column in df.columns]
+    return spark.createDataFrame(rows, "table_name string, column_name string, rows bigint, nulls bigint, published boolean")
+
+
 STG_CUSTOMERS_SQL = "SELECT id AS customer_id, name AS customer_name FROM shop_customers"
 STG_ORDER_ITEMS_SQL = "SELECT id AS order_item_id, order_id, sku AS product_id FROM shop_order_items"
 STG_PRODUCTS_SQL = """
@@ -183,32 +214,22 @@ def order_items_table(spark: SparkSession, source_dir: str, target: str | None =
 def build_models(spark: SparkSession, source_dir: str | None, incremental_target: str | None = None) -> DataFrame:
     """Build and publish every model, update ``small_incremental``, return the customer dimension.
 
-    The six staged relations and the three models are published as session
-    views under their model names, so a later read recomputes them. The
-    order items are stored first, because both marts read them.
-    ``small_incremental`` lives in one place per storage folder (or in
-    ``incremental_target``), so each run updates what the last one left.
+    The six staged relations and the three models become session views under
+    their model names. They are planned anew at every read, so each shows the
+    raw tables as they are by then. A raw table that lacks a listed column
+    fails the run before anything is published. ``small_incremental`` lives in
+    one place per storage folder (or in ``incremental_target``), so each run
+    updates what the last one left.
     """
-    st = stage(spark, source_dir)
-    views = {
-        "stg_customers": st.customers,
-        "stg_orders": st.orders,
-        "stg_order_items": st.items,
-        "stg_products": st.products,
-        "stg_stores": st.stores,
-        "stg_supplies": st.supplies,
-    }
-    published = {name: materialize_view(df, name) for name, df in views.items()}
-    joined = m.int_order_items(
-        published["stg_order_items"], published["stg_orders"], published["stg_products"], published["stg_supplies"]
-    )
-    stored = materialize_table(joined, VersionedTable(spark, new_run_path(spark, "int_order_items")))
-    items = materialize_view(stored, "int_order_items")
-    fct = materialize_view(m.fct_orders(published["stg_orders"], items), "fct_orders")
-    dim = materialize_view(m.dim_customers(published["stg_customers"], fct, items), "dim_customers")
+    sources = ShopSources(spark, source_dir)
+    for name in LISTED_COLUMNS:
+        sources.listed(name)
+    tables = {name: sources.sql_name(name) for name in LISTED_COLUMNS}
+    for name, text in VIEWS.items():
+        live_view(spark, name, text.format(**tables))
     target = VersionedTable(spark, incremental_target or f"{storage_root(spark)}/ordermart/small_incremental", key="id")
     materialize_view(small_incremental(spark, target), "small_incremental")
-    return dim
+    return spark.table("dim_customers")
 
 
 INT_ORDER_ITEMS_SQL = """

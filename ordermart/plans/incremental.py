@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermart.operators.upsert import upsert
-from ordermart.operators.versions import current_orders, latest_changes
+from ordermart.operators.versions import current_orders, latest_changes, latest_per_key
 from ordermart.plans import models as m
 
 # Columns of the keyed orders table, with staging names.
@@ -60,32 +61,73 @@ def touched_customers(before: DataFrame, sent: DataFrame) -> DataFrame:
     return old.union(new).where(F.col("customer_id").isNotNull())
 
 
-def refresh_dim_customers(
-    dim: DataFrame,
-    touched: DataFrame,
+def one_per_customer(customers: DataFrame) -> DataFrame:
+    """Staged customers without repeats; should an id have several names, the first by order counts."""
+    return customers.groupBy("customer_id").agg(F.min("customer_name").alias("customer_name"))
+
+
+def new_or_renamed(customers: DataFrame, dim: DataFrame) -> DataFrame:
+    """Ids of the customers that the dimension lacks or has under another name."""
+    known = dim.select("customer_id", F.col("customer_name").alias("known_name"), F.lit(True).alias("known"))
+    differs = F.col("known").isNull() | ~F.col("customer_name").eqNullSafe(F.col("known_name"))
+    return one_per_customer(customers).join(known, "customer_id", "left").where(differs).select("customer_id")
+
+
+def content_mark(*tables: DataFrame) -> str:
+    """A text that changes when rows of the tables are added, removed or changed, but not with their order."""
+    marks = None
+    for number, table in enumerate(tables):
+        rows = table.select(F.xxhash64(F.lit(number), *table.columns).cast("decimal(20,0)").alias("mark"))
+        marks = rows if marks is None else marks.union(rows)
+    total = marks.agg(F.count("mark"), F.sum("mark")).first()
+    return f"{total[0]}:{total[1]}"
+
+
+def dimension_changes(
+    dim: DataFrame | None,
+    touched: DataFrame | None,
     customers: DataFrame,
     orders: DataFrame,
     items: DataFrame,
     products: DataFrame,
     supplies: DataFrame,
 ) -> DataFrame:
-    """The customer dimension with only ``touched`` customers recomputed.
+    """The rows of the customer dimension that differ from ``dim``, one per customer.
 
-    Untouched rows are copied from ``dim``; the touched customers' orders
-    (and only their items) are rebuilt into fresh rows, which equal what a
-    full rebuild gives them. Spark broadcasts the touched keys while they are
-    few, so the large orders and items tables are filtered in place instead
-    of shuffled.
+    Only ``touched`` customers are recomputed (all, if it is None), from their
+    orders and the items of these. Spark broadcasts the touched keys while
+    they are few, so the large tables are filtered in place, not shuffled.
+    """
+    customers = one_per_customer(customers)
+    if touched is not None:
+        keys = touched.select("customer_id").distinct()
+        customers = customers.join(keys, "customer_id", "left_semi")
+        orders = orders.join(keys, "customer_id", "left_semi")
+        items = items.join(orders.select("order_id"), "order_id", "left_semi")
+    fresh = m.dim_customers(customers, orders, m.int_order_items(items, orders, products, supplies))
+    if dim is None:
+        return fresh
+    known = dim.select(F.struct(*fresh.columns).alias("_known"))
+    same = F.col("_known.customer_id") == F.col("customer_id")
+    return fresh.join(known, same, "left").where(~F.struct(*fresh.columns).eqNullSafe(F.col("_known"))).select(*fresh.columns)
+
+
+def dimension_rows(dim: DataFrame, customers: DataFrame) -> DataFrame:
+    """The dimension as one row per staged customer row, repeats kept."""
+    return customers.join(dim.drop("customer_name"), "customer_id", "left").select(*dim.columns)
+
+
+def dimension_periods(written: DataFrame, start: dt.date) -> DataFrame:
+    """When each state of each customer was valid.
+
+    ``written`` are the rows that each version of the dimension added or
+    changed, with ``batch_id`` and ``version``; batch 0 is dated ``start``, the
+    next ones a day later each.
     """
-    keys = touched.select("customer_id")
-    kept = dim.join(keys, "customer_id", "left_anti")
-    their_orders = orders.join(keys, "customer_id", "left_semi")
-    their_items = items.join(their_orders.select("order_id"), "order_id", "left_semi")
-    order_items = m.int_order_items(their_items, their_orders, products, supplies)
-    fresh = m.dim_customers(customers.join(keys, "customer_id", "left_semi"), their_orders, order_items)
-    return kept.unionByName(fresh)
-
-
-def merge_changes(stored: DataFrame, batch: DataFrame, key: str = "id") -> DataFrame:
-    """Sent rows replace every stored row with their key; new keys are inserted."""
-    return upsert(stored, batch, key)
+    columns = [c for c in written.columns if c not in ("batch_id", "version")]
+    last_of_day = latest_per_key(written, ["customer_id", "batch_id"], ["version"])
+    by_day = Window.partitionBy("customer_id").orderBy("batch_id")
+    state = F.struct(*columns)
+    changed = last_of_day.withColumn("before", F.lag(state).over(by_day)).where(F.col("before").isNull() | ~F.col("before").eqNullSafe(state))
+    day = lambda batch: F.date_add(F.lit(start), batch.cast("int"))
+    return changed.select(*columns, day(F.col("batch_id")).alias("valid_from"), day(F.lead("batch_id").over(by_day)).alias("valid_to"))

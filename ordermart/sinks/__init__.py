@@ -3,6 +3,8 @@
 from ordermart.sinks.materialize import (
     incremental_load,
     incremental_upsert,
+    live_view,
+    load_checked,
     materialize_table,
     materialize_view,
     merge_newer,
@@ -14,6 +16,8 @@ __all__ = [
     "VersionedTable",
     "incremental_load",
     "incremental_upsert",
+    "live_view",
+    "load_checked",
     "materialize_table",
     "materialize_view",
     "merge_newer",

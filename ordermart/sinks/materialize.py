@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from ordermart.operators.joins import union_all
 from ordermart.operators.upsert import upsert, validate_batch
@@ -14,17 +15,35 @@ from ordermart.sources import literal_rows
 
 
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish ``df`` as a session view; every read recomputes it."""
+    """Publish ``df`` as a session view; every read recomputes it over the files that ``df`` found."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
 
 
+def live_view(spark: SparkSession, name: str, query: str) -> None:
+    """Publish a query as a session view that also sees files written or replaced later."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
+
+
 def materialize_table(df: DataFrame, target: VersionedTable, batch_id: int | None = None) -> DataFrame:
     """Store ``df`` as a new version of ``target`` and return the stored rows."""
     target.replace(df, batch_id)
     return target.read()
 
 
+def load_checked(df: DataFrame, target: VersionedTable, not_null: list[str]) -> tuple[dict[str, int], bool]:
+    """Store ``df`` as a new version, unless a column of ``not_null`` has a null.
+
+    Returns the number of rows, as ``rows``, with the nulls of each column, and
+    whether the version was published. All counts come from the write itself.
+    """
+    counts = Observation()
+    nulls = [F.count_if(F.col(f"`{c}`").isNull()).alias(f"null_{c}") for c in df.columns]
+    filled = lambda: not any(counts.get[f"null_{c}"] for c in not_null)
+    version = target.replace(df.observe(counts, F.count(F.lit(1)).alias("rows"), *nulls), accept=filled)
+    return counts.get, version is not None
+
+
 def incremental_upsert(existing: DataFrame, batch: DataFrame, unique_key: str | list[str]) -> DataFrame:
     """Batch rows replace stored rows with their key; new keys are inserted."""
     return upsert(existing, batch, unique_key)

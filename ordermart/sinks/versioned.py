@@ -110,9 +110,9 @@ class VersionedTable:
         return {c.batch_id for c in self.commits() if c.batch_id is not None}
 
     def version_of_batch(self, batch_id: int) -> int | None:
-        """The version that committed ``batch_id``, if any."""
+        """The last version that committed ``batch_id``, if any."""
         found = [c.version for c in self.commits() if c.batch_id == batch_id]
-        return found[0] if found else None
+        return found[-1] if found else None
 
     def latest_version(self) -> int | None:
         commits = self.commits()
@@ -187,6 +187,12 @@ class VersionedTable:
         chosen = [c for c in self.commits() if c.version in versions]
         return self._scan(chosen).drop("_commit", "_bucket")
 
+    def read_batches(self, last: int) -> DataFrame:
+        """What each batch up to ``last`` wrote, with its ``batch_id`` and ``version``."""
+        chosen = [c for c in self.commits() if c.batch_id is not None and c.batch_id <= last]
+        number = lambda field: F.create_map(*[F.lit(x) for c in chosen for x in (c.folder, getattr(c, field))])[F.col("_commit")]
+        return self._scan(chosen).withColumns({"batch_id": number("batch_id"), "version": number("version")}).drop("_commit", "_bucket")
+
     # -- writing ---------------------------------------------------------
     def _commit(
         self, df: DataFrame, kind: str, batch_id: int | None, touched: list[int] | None = None, note: str | None = None, accept: Callable[[], bool] | None = None

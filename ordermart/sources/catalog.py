@@ -80,6 +80,13 @@ class ShopSources:
             return self.spark.table(self.identifier(name))
         return self.spark.read.parquet(self.path(name))
 
+    def sql_name(self, name: str) -> str:
+        """What stands for the raw table in the FROM clause of a query."""
+        if self.root is None:
+            return self.identifier(name)
+        path = self.path(name).replace("`", "``")
+        return f"parquet.`{path}`"
+
     def listed(self, name: str) -> DataFrame:
         """The raw table reduced to the columns staging lists."""
         return read_listed(self.raw(name), name, self.identifier(name))

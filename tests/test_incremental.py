@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 import pytest
-from conftest import assert_same_rows, sf_dir
+from conftest import assert_same_rows, duck, normalize, sf_dir
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -156,3 +159,47 @@ def test_dimension_catches_up_after_a_stop_between_its_steps(spark, scratch):
     for batch in (6, 4):
         got = ji.dim_customers_after_changes(spark, folder, last_batch=batch, target=f"{scratch}/dim")
         assert_same_rows(got, ji.dim_after_changes_sql(batch), folder)
+
+
+def test_dimension_follows_new_customers_items_and_prices(spark, scratch):
+    folder = f"{scratch}/source"
+    tables = ("customers", "orders", "order_changes", "order_items", "products", "supplies")
+    for name in tables:
+        spark.read.parquet(f"{sf_dir('odd')}/shop_{name}.parquet").write.parquet(f"{folder}/shop_{name}.parquet")
+
+    def matches(batch):
+        got = normalize(ji.dim_customers_after_changes(spark, folder, batch, f"{scratch}/dim").collect())
+        return got == normalize(ji.dim_customers_after_changes(spark, folder, batch, f"{scratch}/{uuid.uuid4().hex}").collect())
+
+    def add(name, rows):
+        path = f"{folder}/shop_{name}.parquet"
+        spark.createDataFrame(rows, spark.read.parquet(path).schema).write.mode("append").parquet(path)
+
+    ji.dim_customers_after_changes(spark, folder, 3, f"{scratch}/dim").count()
+    order = spark.read.parquet(f"{folder}/shop_orders.parquet").where("customer IS NOT NULL").first()
+    # Made-up additions: a customer, and an item and a second price of a product.
+    add("customers", [("new-customer", "Nia New")])
+    assert matches(3)
+    add("order_items", [("new-item", order.id, "BEV-001")])
+    assert matches(4)
+    add("products", [("BEV-001", "Tea", "beverage", 999, None)])
+    assert matches(4)
+
+
+def test_history_of_the_dimension_equals_its_versions(spark, scratch):
+    folder, last, target = sf_dir("odd"), 5, f"{scratch}/history"
+    ji.dim_customers_history(spark, folder, 2, target)
+    rows = ji.dim_customers_history(spark, folder, last, target).collect()
+    for batch in range(last + 1):
+        day = dt.date(2026, 12, 31) + dt.timedelta(batch)
+        valid = [tuple(r)[:8] for r in rows if r.valid_from <= day and (r.valid_to is None or day < r.valid_to)]
+        con = duck(folder)
+        expected = con.execute(f"SELECT DISTINCT * FROM ({ji.dim_after_changes_sql(batch)})").fetchall()
+        assert normalize(valid) == normalize(expected), batch
+    periods = {}
+    for r in sorted(rows, key=lambda r: (r.customer_id, r.valid_from)):
+        periods.setdefault(r.customer_id, []).append(r)
+    for states in periods.values():
+        assert states[0].valid_from == dt.date(2026, 12, 31) and states[-1].valid_to is None
+        assert all(a.valid_to == b.valid_from and a[:8] != b[:8] for a, b in zip(states, states[1:]))
+    assert len(rows) > len(periods)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, sf_dir
+from conftest import assert_same_rows, normalize, sf_dir
 from fixtures import raw_tables, ts
 from pyspark.sql import functions as F
 
 from ordermart.jobs import models as jm
 from ordermart.plans import models as m
 from ordermart.plans import staging as s
+from ordermart.sinks import VersionedTable
 
 
 @pytest.fixture(scope="module")
@@ -157,3 +158,53 @@ def test_missing_listed_column_fails(spark, staged):
     raw = raw_tables(spark)["orders"].drop("tax_paid")
     with pytest.raises(MissingColumnsError):
         s.stg_orders(raw)
+
+
+def copied_source(spark, scratch) -> str:
+    """The shop tables as folders that the test may add files to."""
+    for name in ("customers", "orders", "order_items", "products", "stores", "supplies"):
+        spark.read.parquet(f"{sf_dir('odd')}/shop_{name}.parquet").write.parquet(f"{scratch}/shop_{name}.parquet")
+    return scratch
+
+
+def test_published_views_show_later_changes_of_every_table(spark, scratch):
+    folder = copied_source(spark, scratch)
+    jm.build_models(spark, folder, f"{scratch}/small")
+    views = ["stg_customers", "stg_orders", "stg_order_items", "stg_products", "stg_stores", "stg_supplies", "int_order_items", "fct_orders", "dim_customers"]
+    read = lambda: {v: normalize(spark.table(v).drop("updated_at").collect()) for v in views}
+    readers = {
+        "customers": {"stg_customers", "dim_customers"},
+        "orders": {"stg_orders", "int_order_items", "fct_orders", "dim_customers"},
+        "order_items": {"stg_order_items", "int_order_items", "dim_customers"},
+        "products": {"stg_products", "int_order_items", "dim_customers"},
+        "stores": {"stg_stores"},
+        "supplies": {"stg_supplies"},
+    }
+    before = read()
+    for table, expected in readers.items():
+        path = f"{folder}/shop_{table}.parquet"
+        spark.read.parquet(f"{sf_dir('odd')}/shop_{table}.parquet").sample(0.5, seed=1).write.mode("append").parquet(path)
+        after = read()
+        assert expected <= {v for v in views if after[v] != before[v]} <= expected | {"fct_orders", "int_order_items"}, table
+        before = after
+    for view in views:
+        assert before[view] == normalize(getattr(jm, view)(spark, folder).drop("updated_at").collect()), view
+
+
+def test_staged_tables_are_published_only_if_filled(spark, scratch):
+    folder = copied_source(spark, scratch)
+    load = lambda declared=None: {(r.table_name, r.column_name): (r.rows, r.nulls, r.published) for r in jm.load_staged_tables(spark, folder, declared, f"{scratch}/staged").collect()}
+    first = load()
+    for name in ("customers", "orders", "order_items", "products", "stores", "supplies"):
+        staged = getattr(jm, f"stg_{name}")(spark, folder)
+        for column in staged.columns:
+            counts = (staged.count(), staged.where(F.col(column).isNull()).count(), True)
+            assert first[f"stg_{name}", column] == counts
+    customers = VersionedTable(spark, f"{scratch}/staged/stg_customers")
+    stored = normalize(customers.read().collect())
+    spark.createDataFrame([(None, "No One")], "id string, name string").write.mode("append").parquet(f"{folder}/shop_customers.parquet")
+    second = load({"stg_customers": ["customer_id"], "stg_products": ["product_description"]})
+    held = {name for (name, _), (_, _, published) in second.items() if not published}
+    assert held == {"stg_customers", "stg_products"} and second["stg_customers", "customer_id"][1] == 1
+    customers.refresh()
+    assert normalize(customers.read().collect()) == stored and len(customers.commits()) == 1
