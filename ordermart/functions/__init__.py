@@ -12,7 +12,6 @@ from ordermart.functions.expressions import (
     round_half_away,
     utc_wall_time,
     wall_micros,
-    wall_time_as_utc,
 )
 
 __all__ = [
@@ -27,5 +26,4 @@ __all__ = [
     "round_half_away",
     "utc_wall_time",
     "wall_micros",
-    "wall_time_as_utc",
 ]

@@ -58,12 +58,6 @@ def utc_wall_time(zoned: Column | str) -> Column:
     return F.convert_timezone(F.current_timezone(), F.lit("UTC"), col.cast("timestamp_ntz"))
 
 
-def wall_time_as_utc(wall: Column | str) -> Column:
-    """A TIMESTAMP_NTZ read as UTC wall time, as an absolute TIMESTAMP."""
-    col = F.col(wall) if isinstance(wall, str) else wall
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), col).cast("timestamp")
-
-
 def exact_decimal(rate: Column | str, precision: int = 38, scale: int = 18) -> Column:
     """A DOUBLE as the exact decimal it prints as (0.0825, not 0.08249999...)."""
     col = F.col(rate) if isinstance(rate, str) else rate

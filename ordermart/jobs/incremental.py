@@ -98,7 +98,9 @@ class StoredDimension:
         self.items = s.stg_order_items(src.raw("items"))
         self.products = s.stg_products(src.raw("products"))
         self.supplies = s.stg_supplies(src.raw("supplies"))
-        self.mark = inc.content_mark(self.items, self.products.select("product_id", "product_price"))
+        # What else the rows depend on: the catalog part and the customers part of the mark that each version keeps.
+        self.catalog = inc.content_mark(self.items, self.products.select("product_id", "product_price"))
+        self.people = inc.content_mark(self.customers)
 
     def refresh(self, batch: int) -> DataFrame:
         """The dimension after ``batch``, stored as a new version unless a later batch is stored already.
@@ -107,26 +109,36 @@ class StoredDimension:
         version at or before the batch (old and new owners), and new or renamed
         ones; all, if items or products changed.
         """
-        parts = (self.customers, self.orders_after(batch), self.items, self.products, self.supplies)
+        orders, items, people, mark = self.orders_after(batch), self.items, self.customers, f"{self.catalog} {self.people}"
         done = [b for b in self.table.applied_batches() if b <= batch]
         if not done:
-            changed = inc.dimension_changes(None, None, *parts)
+            changed = inc.dimension_changes(None, people, orders, items, self.products, self.supplies)
             if self.table.exists():
                 return changed
-            self.table.replace(changed, batch, note=self.mark)
+            self.table.replace(changed, batch, note=mark)
             return self.table.read()
         version = self.table.version_of_batch(max(done))
         known = self.table.read(version)
-        commit = next(c for c in self.table.commits() if c.version == version)
-        touched = None
-        if commit.note == self.mark:
+        catalog, former_people = next(c for c in self.table.commits() if c.version == version).note.split(" ")
+        kept = []
+        if catalog == self.catalog:
             sent = self.changes.where((F.col("batch_id") > max(done)) & (F.col("batch_id") <= batch)).transform(inc.as_order_table)
             before = self.orders.read_near(sent, self.orders.version_of_batch(max(done)))
-            touched = inc.touched_customers(before, sent).union(inc.new_or_renamed(self.customers, known))
-        changed = inc.dimension_changes(known, touched, *parts)
+            touched = inc.touched_customers(before, sent)
+            if former_people != self.people:
+                touched = touched.union(inc.new_or_renamed(self.customers, known))
+            # Spark broadcasts these keys while they are few, so the large tables are filtered in place, not shuffled.
+            touched = touched.distinct().persist()
+            orders = orders.join(touched, "customer_id", "left_semi").persist()
+            people = people.join(touched, "customer_id", "left_semi")
+            items = items.join(orders.select("order_id"), "order_id", "left_semi")
+            kept = [touched, orders]
+        changed = inc.dimension_changes(known, people, orders, items, self.products, self.supplies)
         if batch < max(self.table.applied_batches()):
             return upsert(known, changed, "customer_id")
-        self.table.merge(changed, batch, note=self.mark)
+        self.table.merge(changed, batch, note=mark)
+        for rows in kept:
+            rows.unpersist()
         return self.table.read()
 
     def orders_after(self, batch: int) -> DataFrame:

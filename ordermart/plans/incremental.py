@@ -84,27 +84,13 @@ def content_mark(*tables: DataFrame) -> str:
 
 
 def dimension_changes(
-    dim: DataFrame | None,
-    touched: DataFrame | None,
-    customers: DataFrame,
-    orders: DataFrame,
-    items: DataFrame,
-    products: DataFrame,
-    supplies: DataFrame,
+    dim: DataFrame | None, customers: DataFrame, orders: DataFrame, items: DataFrame, products: DataFrame, supplies: DataFrame
 ) -> DataFrame:
-    """The rows of the customer dimension that differ from ``dim``, one per customer.
+    """The rows of the customer dimension for ``customers`` that differ from ``dim``, one per customer.
 
-    Only ``touched`` customers are recomputed (all, if it is None), from their
-    orders and the items of these. Spark broadcasts the touched keys while
-    they are few, so the large tables are filtered in place, not shuffled.
+    ``orders`` and ``items`` may be limited to those of the customers.
     """
-    customers = one_per_customer(customers)
-    if touched is not None:
-        keys = touched.select("customer_id").distinct()
-        customers = customers.join(keys, "customer_id", "left_semi")
-        orders = orders.join(keys, "customer_id", "left_semi")
-        items = items.join(orders.select("order_id"), "order_id", "left_semi")
-    fresh = m.dim_customers(customers, orders, m.int_order_items(items, orders, products, supplies))
+    fresh = m.dim_customers(one_per_customer(customers), orders, m.int_order_items(items, orders, products, supplies))
     if dim is None:
         return fresh
     known = dim.select(F.struct(*fresh.columns).alias("_known"))

@@ -6,9 +6,7 @@ from ordermart.sources.catalog import (
     MissingColumnsError,
     ShopSources,
     literal_rows,
-    model_scan,
     read_listed,
-    source_scan,
 )
 
 __all__ = [
@@ -17,7 +15,5 @@ __all__ = [
     "MissingColumnsError",
     "ShopSources",
     "literal_rows",
-    "model_scan",
     "read_listed",
-    "source_scan",
 ]

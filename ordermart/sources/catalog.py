@@ -102,16 +102,6 @@ def read_listed(raw: DataFrame, name: str, table: str | None = None) -> DataFram
     return raw.select(*wanted)
 
 
-def source_scan(spark: SparkSession, sources: ShopSources, name: str) -> DataFrame:
-    """Read one raw table by its logical name."""
-    return sources.raw(name)
-
-
-def model_scan(spark: SparkSession, name: str) -> DataFrame:
-    """Read a published model (a session view or catalog table) by name."""
-    return spark.table(name)
-
-
 def literal_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """Rows built from constants, with no input table.
 
