@@ -10,8 +10,8 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -30,49 +30,46 @@ END_ID = 0
 DIMENSIONS, CURVE_BITS = 3, 16
 # Tokens that one task packs; each task leaves at most one sequence unfilled.
 TASK_TOKENS = 4_000_000
-REMEMBERED, LONGEST = 300_000, 64
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
-    """Byte strings and ids of a byte-level BPE ``tokenizer.json`` whose merges are in the order of their ids."""
+@dataclass(frozen=True)
+class Vocabulary:
+    """Ids of byte strings, and of the added tokens that are recognised wherever they stand in a text."""
+
+    ranks: dict[bytes, int]
+    added: dict[str, int]
+
+    @property
+    def dtype(self) -> str:
+        """The smallest number type that holds every id."""
+        return "<u2" if max([*self.ranks.values(), *self.added.values()]) < 65536 else "<u4"
+
+
+def read_vocabulary(path: str) -> Vocabulary:
+    """The vocabulary of a byte-level BPE ``tokenizer.json`` whose merges are in the order of their ids."""
     with open(path, encoding="utf-8") as file:
-        model = json.load(file)["model"]
+        tokenizer = json.load(file)
+    model = tokenizer["model"]
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in plain)}
     merged = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
     if merged != sorted(merged):
         raise ValueError(f"{path}: merges are not in the order of their ids")
-    return {bytes(byte[c] for c in token): i for token, i in model["vocab"].items() if all(c in byte for c in token)}
-
-
-class WordIds(dict):
-    """Token ids, as bytes, of each word with the blank before it; worked out when first asked for."""
+    added = {token["content"]: token["id"] for token in tokenizer.get("added_tokens") or []}
+    ranks = {bytes(byte[c] for c in token): i for token, i in model["vocab"].items() if token not in added and all(c in byte for c in token)}
+    return Vocabulary(ranks, added)
 
-    def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
-        self.dtype = np.dtype("<u2" if max(ranks.values()) < 65536 else "<u4")
-        self.encoding = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), self.dtype).tobytes()
+class Encoder:
+    """Token ids of whole texts."""
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self.encode(" " + word)
-        if len(word) <= LONGEST:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[word] = ids
-        return ids
+    def __init__(self, vocabulary: Vocabulary):
+        self.dtype, self.added = np.dtype(vocabulary.dtype), set(vocabulary.added)
+        self.encoding = tiktoken.Encoding("texts", pat_str=SPLIT, mergeable_ranks=vocabulary.ranks, special_tokens=vocabulary.added)
 
     def document(self, text: str) -> np.ndarray:
-        """Ids of a text. A token never reaches over a blank that follows another character, so words stand alone."""
-        if re.search(r"\s ", text):
-            return np.frombuffer(self.encode(text), self.dtype)
-        first, *words = text.split(" ")
-        if not first:
-            return np.frombuffer(b"".join(map(self.__getitem__, words)), self.dtype)
-        return np.frombuffer(self.encode(first) + b"".join(map(self.__getitem__, words)), self.dtype)
+        return self.encoding.encode_to_numpy(text, allowed_special=self.added, disallowed_special=()).astype(self.dtype)
 
 
 def hilbert_key(points: np.ndarray, bits: int = CURVE_BITS) -> np.ndarray:
@@ -107,12 +104,12 @@ def _encode(shared):
     names = ["doc_id", "tokens", "ids", *(f"x{i}" for i in range(DIMENSIONS))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(shared.value)
+        encoder = Encoder(shared.value)
         features = np.random.default_rng(7).standard_normal((1 << 16, DIMENSIONS)).astype(np.float32)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                ids = [np.append(words.document(t or ""), words.dtype.type(END_ID)) for t in part.column(1).to_pylist()]
+                ids = [np.append(encoder.document(t or ""), encoder.dtype.type(END_ID)) for t in part.column(1).to_pylist()]
                 points = np.array([features[i & 0xFFFF].sum(axis=0) / np.sqrt(len(i)) for i in ids], np.float64)
                 columns = [part.column(0), pa.array([len(i) for i in ids], pa.int64()), pa.array([i.tobytes() for i in ids], pa.binary())]
                 yield pa.RecordBatch.from_arrays([*columns, *map(pa.array, points.T)], names)
@@ -151,7 +148,7 @@ def _pieces(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
 
-def pack_documents(docs: DataFrame, ranks: dict[bytes, int], length: int = LENGTH) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: Vocabulary, length: int = LENGTH) -> DataFrame:
     """The pieces of ``docs`` (``doc_id``, ``text``) in sequences of ``length`` tokens.
 
     Every document ends with token 0 and is cut freely; a null text counts as
@@ -162,7 +159,7 @@ def pack_documents(docs: DataFrame, ranks: dict[bytes, int], length: int = LENGT
     """
     spark = docs.sparkSession
     work = WorkTables(spark, "pack")
-    shared = spark.sparkContext.broadcast(ranks)
+    shared = spark.sparkContext.broadcast(vocabulary)
     axes = [f"x{i}" for i in range(DIMENSIONS)]
     schema = "doc_id long, tokens long, ids binary, " + ", ".join(f"{x} double" for x in axes)
     encoded = work.write("encoded", docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_encode(shared), schema))
@@ -179,8 +176,7 @@ def pack_documents(docs: DataFrame, ranks: dict[bytes, int], length: int = LENGT
     tasks = max(1, (stats["tokens"] or 0) // TASK_TOKENS)
     along = encoded.withColumn("key", curve_key(*axes)).select("key", "doc_id", "tokens", "ids")
     sorted_ = along.repartitionByRange(tasks, "key", "doc_id").sortWithinPartitions("key", "doc_id", "tokens")
-    dtype = "<u2" if max(ranks.values()) < 65536 else "<u4"
-    return sorted_.select("doc_id", "tokens", "ids").mapInArrow(_pack(dtype, length), PIECES)
+    return sorted_.select("doc_id", "tokens", "ids").mapInArrow(_pack(vocabulary.dtype, length), PIECES)
 
 
 def packed_documents(spark: SparkSession, source_dir: str, tokenizer: str | None = None) -> DataFrame:
@@ -191,5 +187,5 @@ def packed_documents(spark: SparkSession, source_dir: str, tokenizer: str | None
     ``start``, ``length``, ``ids_crc32``, ``doc_tokens``, ``sequence_id``, ``offset``.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    pieces = pack_documents(read_table(spark, source_dir, "documents"), read_ranks(path))
+    pieces = pack_documents(read_table(spark, source_dir, "documents"), read_vocabulary(path))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

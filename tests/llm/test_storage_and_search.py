@@ -86,9 +86,8 @@ def test_packed_tokens_give_back_every_document(spark):
 
     path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     docs = spark.createDataFrame([*enumerate(TEXTS), (99, None), (100, TEXTS[1])], "doc_id long, text string")
-    pieces = packing.pack_documents(docs, packing.read_ranks(path), length=256).collect()
+    pieces = packing.pack_documents(docs, packing.read_vocabulary(path), length=256).collect()
     found, filled = defaultdict(list), defaultdict(list)
     for p in sorted(pieces, key=lambda p: (p.doc_id, p.start)):
         assert p.start == len(found[p.doc_id]) and p.length == len(p.ids) // 4
@@ -99,8 +98,9 @@ def test_packed_tokens_give_back_every_document(spark):
     for parts in filled.values():
         ends = np.cumsum([0, *(n for _, n in sorted(parts))])
         assert [o for o, _ in sorted(parts)] == ends[:-1].tolist() and ends[-1] <= 256
-    assert sum(sum(n for _, n in parts) < 256 for parts in filled.values()) == 1
-    assert packing.pack_documents(docs.limit(0), packing.read_ranks(path)).count() == 0
+    total = sum(map(len, found.values()))
+    assert sum(sum(n for _, n in parts) < 256 for parts in filled.values()) == (total % 256 > 0)
+    assert packing.pack_documents(docs.limit(0), packing.read_vocabulary(path)).count() == 0
 
 
 def test_neighbours_on_the_curve_are_neighbours_in_space():
