@@ -46,7 +46,8 @@ def _graph(vectors: np.ndarray, k: int) -> np.ndarray:
     for at in range(0, len(vectors), 1024):
         scores = vectors[at : at + 1024] @ vectors.T
         scores[np.arange(len(scores)), np.arange(at, at + len(scores))] = -np.inf
-        near.append(np.argpartition(-scores, k - 1, axis=1)[:, :k])
+        # A copy, as a view would keep the positions of all others in memory.
+        near.append(np.argpartition(-scores, k - 1, axis=1)[:, :k].copy())
     return np.vstack(near)
 
 
