@@ -5,8 +5,8 @@ fewer n-grams than there are groups, so at least one group is the same in
 both; such groups bring possible partners together, and no link is lost. Each
 set is also a point, its number of n-grams per group. The sum of the smaller
 coordinates of two points bounds their sets' overlap, and so does the sum
-over the largest coordinates of a tree node for all points below it. Only
-pairs that pass the bound are compared in full.
+over the largest coordinates of a tree node for all points below it. Every
+pair must pass the bound before its texts are fetched and compared in full.
 
 Equal sets are merged first. Then every set is compared with two partners
 only, and with two more from clusters other than its own, which joins large
@@ -19,7 +19,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -206,30 +206,52 @@ def _sketch(words: int, similar: Similarity):
     return run
 
 
-def _sets(words: int):
+def _points(words: int):
+    """Each text as (node, counts, text): its point beside it."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingle = Shingler(words)
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                sets = [shingle(t) for t in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([point(s).tobytes() for s in sets], pa.binary()), pa.array([s.tobytes() for s in sets], pa.binary())],
-                    ["node", "counts", "grams"],
-                )
+                counts = [point(shingle(t)).tobytes() for t in part.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(counts, pa.binary()), part.column(1)], ["node", "counts", "text"])
+
+    return run
+
+
+def _kept(batch: pa.RecordBatch, linked: list[bool]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+
+def _bound(similar: Similarity):
+    """Pairs (a, b, counts of a, counts of b) whose points allow a link."""
+
+    def allowed(a: np.ndarray, b: np.ndarray) -> bool:
+        groups = min(len(a), len(b))
+        a, b = (p.reshape(groups, -1).sum(axis=1, dtype=np.int64) for p in (a, b))
+        return bool(similar.linked(np.minimum(a, b).sum(), a.sum(), b.sum()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = ([np.frombuffer(p, "<u2") for p in batch.column(c).to_pylist()] for c in (2, 3))
+            yield _kept(batch, [allowed(a, b) for a, b in zip(*points, strict=True)])
 
     return run
 
 
-def _compare(similar: Similarity):
+def _compare(words: int, similar: Similarity):
+    """Pairs (a, b, text of a, text of b) whose sets link. Texts take less room on their way than sets."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingle = lru_cache(256)(Shingler(words))
         for batch in batches:
             kept = []
-            for row in range(batch.num_rows):
-                a, b = (np.frombuffer(batch.column(c)[row].as_buffer(), np.uint64) for c in (2, 3))
+            for text_a, text_b in zip(batch.column(2), batch.column(3), strict=True):
+                a, b = shingle(text_a.as_py()), shingle(text_b.as_py())
                 common = len(a) + len(b) - len(np.unique(np.concatenate([a, b])))
                 kept.append(bool(similar.linked(common, len(a), len(b))))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(kept, pa.bool_()))
+            yield _kept(batch, kept)
 
     return run
 
@@ -263,15 +285,22 @@ def near_copies(docs: DataFrame, key: str, text: str, words: int = 5, per_cent:
     work.remove("sketches")
 
     involved = met.select("node").distinct()
-    sets = work.write(
-        "sets", texts.join(involved, "node").mapInArrow(_sets(words), "node long, counts binary, grams binary").dropDuplicates(["node"])
-    )
+    # One text per node, before its point is worked out, so that only texts are shuffled.
+    once = texts.join(involved, "node", "left_semi").dropDuplicates(["node"])
+    sets = work.write("sets", once.mapInArrow(_points(words), "node long, counts binary, text string"))
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
-        a = sets.select(F.col("node").alias("a"), F.col("grams").alias("grams_a"))
-        b = sets.select(F.col("node").alias("b"), F.col("grams").alias("grams_b"))
-        both = pairs.join(a, "a").join(b, "b").select("a", "b", "grams_a", "grams_b")
-        return work.write(name, both.mapInArrow(_compare(similar), "a long, b long"))
+        """The pairs that link. Only those that pass the bound of their points are compared in full."""
+
+        def beside(rows: DataFrame, column: str) -> DataFrame:
+            for end in ("a", "b"):
+                rows = rows.join(sets.select(F.col("node").alias(end), F.col(column).alias(f"{column}_{end}")), end)
+            return rows.select("a", "b", f"{column}_a", f"{column}_b")
+
+        possible = work.write(f"{name}_possible", beside(pairs, "counts").mapInArrow(_bound(similar), "a long, b long"))
+        found = work.write(name, beside(possible, "text").mapInArrow(_compare(words, similar), "a long, b long"))
+        work.remove(f"{name}_possible")
+        return found
 
     def most_typical() -> DataFrame:
         """Rows of all keys, each with the key's most typical set as ``partner``: the one whose keys most other sets have.
