@@ -8,6 +8,9 @@ from Spark SQL expressions; a model is one array of transition scores.
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +34,8 @@ SYMBOLS = 96
 # Weight, in transitions, of single characters' frequencies after each character.
 BACKOFF = 10.0
 PLACEHOLDER = "[secret]"
+# Characters in a block of a text whose secrets are replaced.
+BLOCK = 1_000
 
 
 def _symbol(char: Column) -> Column:
@@ -67,28 +72,44 @@ def train_models(samples: DataFrame, value: str = "value", random: str = "random
     return (log[0] - log[1]).ravel().tolist()
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out only once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running result of ``combine`` (a sum or a maximum of numbers from 0) over an array.
+
+    Each turn combines every value with the one twice as far before it, so the
+    time grows with the length times its logarithm.
+    """
+    powers = F.array(*[F.lit(1 << i) for i in range(31)])
+
+    def earlier(done: Column, step: Column) -> Column:
+        return F.concat(F.array_repeat(F.lit(0), step), F.slice(done, F.lit(1), F.size(done) - step))
+
+    return _once(
+        numbers,
+        lambda values: F.aggregate(
+            F.filter(powers, lambda step: step < F.size(values)), values, lambda done, step: F.zip_with(done, earlier(done, step), combine)
+        ),
+    )
+
+
 def _spans(text: Column, pattern: str, kind: str, keep=None) -> Column:
     """Spans of a pattern's matches, leftmost first and without overlap; null text has none.
 
     The text between the matches and the matches themselves give the
     positions: both are cut by the same pattern.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    lengths = F.zip_with(F.split(text, pattern, -1), found, lambda gap, m: F.struct(F.length(gap).alias("gap"), F.length(m).alias("match"), m.alias("text")))
-    none = F.array().cast("array<struct<start:int,end:int,text:string>>")
-    ends = F.aggregate(
-        F.filter(lengths, lambda x: x["match"].isNotNull()),
-        F.struct(F.lit(0).alias("at"), none.alias("spans")),
-        lambda acc, x: F.struct(
-            (acc["at"] + x["gap"] + x["match"]).alias("at"),
-            F.concat(
-                acc["spans"],
-                F.array(F.struct((acc["at"] + x["gap"]).alias("start"), (acc["at"] + x["gap"] + x["match"]).alias("end"), x["text"].alias("text"))),
-            ).alias("spans"),
-        ),
-        lambda acc: acc["spans"],
-    )
-    kept = F.filter(ends, keep) if keep else ends
+
+    def placed(found: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+        ends = _running(F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match)), operator.add)
+        return F.zip_with(ends, found, lambda end, match: F.struct((end - F.length(match)).alias("start"), end.alias("end"), match.alias("text")))
+
+    spans = _once(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
+    kept = F.filter(spans, keep) if keep else spans
     tagged = F.transform(kept, lambda s: F.struct(s["start"].alias("start"), F.lit(KINDS.index(kind)).alias("kind"), s["end"].alias("end")))
     return F.when(text.rlike(pattern), tagged).otherwise(F.array().cast("array<struct<start:int,kind:int,end:int>>"))
 
@@ -118,21 +139,33 @@ def find_secrets(docs: DataFrame, text: str, scores: list[float], threshold: flo
 
 
 def redact(docs: DataFrame, text: str, secrets: str = "secrets") -> DataFrame:
-    """``docs`` with every found span of ``text`` replaced by ``[secret]``; overlapping spans become one."""
+    """``docs`` with every found span of ``text`` replaced by ``[secret]``; overlapping spans become one.
+
+    ``secrets`` lists the spans by their starts. The text is cut into blocks
+    first, so that reaching a span doesn't mean counting from the text's start.
+    """
+
+    def without(x: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            first = F.floor(start / BLOCK).cast("int")
+            near = F.slice(x["blocks"], first + 1, F.floor(end / BLOCK).cast("int") - first + 1)
+            return F.substring(F.array_join(near, ""), start - first * BLOCK + 1, end - start)
+
+        def pieces(reached: Column) -> Column:
+            """The text before each span with the placeholder, and the text after the last one."""
+            before = F.concat(F.array(F.lit(0)), F.slice(reached, F.lit(1), F.size(reached) - 1))
+            cut = F.zip_with(
+                x["spans"], before, lambda s, at: F.when(s["start"] < at, "").otherwise(F.concat(between(at, s["start"]), F.lit(PLACEHOLDER)))
+            )
+            return F.concat(cut, F.array(between(F.element_at(reached, -1), x["length"])))
+
+        cleaned = F.array_join(_once(_running(F.transform(x["spans"], lambda s: s["end"]), lambda a, b: F.greatest(a, b)), pieces), "")
+        return F.when(F.size(x["spans"]) > 0, cleaned).otherwise(x["text"])
+
     body = F.col(f"`{text}`")
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("done"))
-    cut = F.aggregate(
-        F.col(secrets),
-        start,
-        lambda acc, s: F.struct(
-            F.greatest(acc["at"], s["end"]).alias("at"),
-            F.when(s["start"] < acc["at"], acc["done"])
-            .otherwise(F.concat(acc["done"], F.substring(body, acc["at"] + 1, s["start"] - acc["at"]), F.lit(PLACEHOLDER)))
-            .alias("done"),
-        ),
-        lambda acc: F.concat(acc["done"], F.substring(body, acc["at"] + 1, F.length(body))),
-    )
-    return docs.withColumn(text, F.when(F.size(secrets) > 0, cut).otherwise(body))
+    blocks = F.regexp_extract_all(body, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    parts = F.struct(F.col(secrets).alias("spans"), blocks.alias("blocks"), F.length(body).alias("length"), body.alias("text"))
+    return docs.withColumn(text, _once(parts, without))
 
 
 def labelled_samples(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
