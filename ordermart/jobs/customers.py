@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermart.plans.customers import customer_activity
 from ordermart.plans.customers import customer_rfm_scores as score
 from ordermart.plans.forecast import store_orders_forecast as forecast
+from ordermart.plans.returns import customer_return_forecast as return_forecast
 from ordermart.session import new_run_path
 from ordermart.sinks import VersionedTable, materialize_table
 from ordermart.sources import ShopSources
@@ -26,6 +27,11 @@ def store_orders_forecast(spark: SparkSession, source_dir: str, first: dt.date =
     return forecast(src.raw("orders"), src.raw("stores"), first)
 
 
+def customer_return_forecast(spark: SparkSession, source_dir: str, first: dt.date = dt.date(2026, 10, 3)) -> DataFrame:
+    """Each customer's chance of another order within 90 days of ``first``, and whether one came."""
+    return return_forecast(ShopSources(spark, source_dir).raw("orders"), first)
+
+
 CUSTOMER_RFM_SCORES_SQL = """
 WITH cur AS (
     SELECT * FROM shop_orders QUALIFY row_number() OVER (PARTITION BY id ORDER BY _synced_at DESC) = 1

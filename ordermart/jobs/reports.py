@@ -131,6 +131,11 @@ def store_monthly_profit(spark: SparkSession, source_dir: str) -> DataFrame:
     return r.store_monthly_profit(s.raw("orders"), s.raw("items"), s.raw("supplies"))
 
 
+def store_supply_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    s = _src(spark, source_dir)
+    return r.store_supply_usage(s.raw("orders"), s.raw("items"), s.raw("supplies"))
+
+
 def order_history(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _src(spark, source_dir)
     return r.order_history(s.raw("orders"), s.raw("order_changes"), s.raw("shop_order_cancellations"))
@@ -440,3 +445,13 @@ SELECT coalesce(b.store_id, a.store_id) AS store_id, coalesce(b.month, a.month)
        CAST(coalesce(a.total, 0) - coalesce(b.total, 0) AS BIGINT) AS difference
 FROM before b FULL JOIN after a ON b.store_id IS NOT DISTINCT FROM a.store_id AND b.month = a.month
 """
+
+STORE_SUPPLY_USAGE_SQL = f"""
+WITH {_CUR},
+items AS (SELECT DISTINCT id, order_id, sku FROM shop_order_items),
+supplies AS (SELECT DISTINCT id, sku, cost FROM shop_supplies)
+SELECT o.store_id, CAST(date_trunc('week', o.ordered_at) AS DATE) AS week, s.id AS supply_id,
+       count(*) AS units, CAST(sum(s.cost) AS BIGINT) AS cost
+FROM items i JOIN cur o ON i.order_id = o.id JOIN supplies s ON i.sku = s.sku
+GROUP BY o.store_id, week, s.id
+"""

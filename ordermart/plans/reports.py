@@ -433,6 +433,23 @@ def store_monthly_profit(orders: DataFrame, items: DataFrame, supplies: DataFram
     return out.withColumn("profit", F.col("sales") - F.col("supply_cost"))
 
 
+def store_supply_usage(orders: DataFrame, items: DataFrame, supplies: DataFrame) -> DataFrame:
+    """Units and cost of each supply that a store used per week, which starts on Monday.
+
+    Items are counted per store, week and product before they meet the
+    supplies, so the join doesn't multiply single items.
+    """
+    week = F.trunc("ordered_at", "week").alias("week")
+    placed = current_orders(orders, "store_id", "ordered_at").select(F.col("id").alias("order_id"), "store_id", week)
+    sold = unique_items(items).join(placed, "order_id").groupBy("store_id", "week", "sku").agg(F.count(F.lit(1)).alias("n"))
+    used = supplies.select(F.col("id").alias("supply_id"), "sku", "cost").distinct()
+    return (
+        sold.join(used, "sku")
+        .groupBy("store_id", "week", "supply_id")
+        .agg(F.sum("n").alias("units"), F.sum(F.col("n") * F.col("cost")).cast("bigint").alias("cost"))
+    )
+
+
 def order_events(orders: DataFrame, changes: DataFrame, cancellations: DataFrame) -> DataFrame:
     """What happened to each order, one event per order id and sync time.
 

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from ordermart.jobs import customers as jc
 from ordermart.plans.customers import customer_rfm_scores
 from ordermart.plans.forecast import store_orders_forecast
+from ordermart.plans.returns import customer_return_forecast, return_rates
 
 FIRST = dt.date(2026, 12, 4)
+RETURNS_FROM = dt.date(2026, 10, 3)
 
 
 @pytest.mark.parametrize("name", ["odd", "sf0.01"])
@@ -56,3 +58,25 @@ def test_forecast_does_not_see_later_orders(spark):
     everything = forecast(orders)
     assert everything == forecast(orders.where(F.to_date("ordered_at") < F.lit(FIRST)))
     assert {r[2] for r in everything if r[0] == ("s", "new")} == {("n", 0.0)}
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "sf0.1"])
+def test_return_chances_beat_the_true_share(spark, name):
+    orders = spark.read.parquet(f"{sf_dir(name)}/shop_orders.parquet")
+    rows = customer_return_forecast(orders, RETURNS_FROM).collect()
+    want = duck(sf_dir(name)).execute(
+        "SELECT customer, bool_or(CAST(ordered_at AS DATE) BETWEEN DATE '2026-10-03' AND DATE '2026-12-31') FROM"
+        " (SELECT * FROM shop_orders QUALIFY row_number() OVER (PARTITION BY id ORDER BY _synced_at DESC) = 1)"
+        " WHERE customer IS NOT NULL GROUP BY customer HAVING min(ordered_at) < '2026-10-03'"
+    ).fetchall()
+    assert sorted((r.customer_id, r.returned) for r in rows) == sorted(want)
+    share = sum(r.returned for r in rows) / len(rows)
+    assert sum((r.return_chance - r.returned) ** 2 for r in rows) <= 0.9 * len(rows) * share * (1 - share)
+    earlier = customer_return_forecast(orders.where(F.col("ordered_at") < F.lit(RETURNS_FROM)), RETURNS_FROM).collect()
+    assert {r.customer_id: r.return_chance for r in earlier} == {r.customer_id: r.return_chance for r in rows}
+
+
+def test_return_rates_of_few_customers():
+    assert {rate for *_, rate in return_rates({})} == {0.5}
+    rates = {(orders, age): rate for orders, age, rate in return_rates({(1, 2): (1000, 900), (0, 8): (1000, 100)})}
+    assert rates[1, 2] > 0.89 and rates[0, 8] < 0.11 and rates[3, 3] == pytest.approx(0.5)
