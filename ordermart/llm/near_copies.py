@@ -275,14 +275,12 @@ def near_copies(docs: DataFrame, key: str, text: str, words: int = 5, per_cent:
         sketches.where("size > 0 and node is not null").groupBy("content").agg(F.min("node").alias("first"), F.count("node").alias("n")).where("n > 1").drop("n"),
     )
     single = sketches.where("size > 0 and node is not null").join(repeated, "content", "left").where("first is null or first = node")
-    shared = (
-        single.select("node", F.explode("keys").alias("code"))
-        .withColumn("rows", F.count("node").over(Window.partitionBy("code")))
-        .where("rows > 1")
-    )
-    met = work.write("met", shared.select("code", "node", "rows"))
+    coded = single.select("node", F.explode("keys").alias("code"))
+    # Counted apart, so that the rows of a frequent key are added up where they lie and its join can be split.
+    frequent = work.write("frequent", coded.groupBy("code").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1"))
+    met = work.write("met", coded.join(frequent, "code").select("code", "node", "rows"))
     narrow = work.write("narrow", sketches.select("node", "size", "content"))
-    work.remove("sketches")
+    work.remove("sketches", "frequent")
 
     involved = met.select("node").distinct()
     # One text per node, before its point is worked out, so that only texts are shuffled.
