@@ -123,7 +123,7 @@ def _texts(column: pd.Series) -> list[str]:
 def fit_quality(docs: DataFrame, key: str, text: str) -> QualityModel:
     """Weigh the checks on all texts, then train the scorer on at most ``SAMPLE`` of them.
 
-    The sample is the first by a hash of ``key``. Without texts, the model
+    The sample is the first by a hash of ``key``, and its texts are read whole. Without texts, the model
     finds everything but blank texts clean.
     """
 
@@ -136,12 +136,19 @@ def fit_quality(docs: DataFrame, key: str, text: str) -> QualityModel:
     counts = {r.votes: r["count"] for r in body.groupBy(pattern("text").alias("votes")).count().collect()}
     posterior = weigh_votes(counts)
     chosen = body.select("key").distinct().orderBy(F.xxhash64("key"), "key").limit(SAMPLE)
-    sample = [r.text for r in body.join(F.broadcast(chosen), "key").groupBy("key").agg(F.min(F.substring("text", 1, 20_000)).alias("text")).collect()]
+
+    @F.pandas_udf("votes string, features binary")
+    def example(texts: pd.Series) -> pd.DataFrame:
+        measured = [(t, measure(t)) for t in _texts(texts)]
+        return pd.DataFrame({"votes": [votes(s) for _, s in measured], "features": [features(t, s).tobytes() for t, s in measured]})
+
+    # One text per key. Only votes and features, which have a fixed size, leave the executors.
+    texts = body.join(F.broadcast(chosen), "key").groupBy("key").agg(F.min("text").alias("text"))
+    sample = texts.select("key", example("text").alias("x")).select("key", "x.*").orderBy("key").collect()
     if not sample:
         return QualityModel(np.zeros(FEATURES, np.float32), 5.0)
-    shares = [measure(t) for t in sample]
-    x = np.stack([features(t, s) for t, s in zip(sample, shares, strict=True)])
-    y = np.array([posterior.get(votes(s), 0.5) for s in shares], np.float32)
+    x = np.stack([np.frombuffer(r.features, np.float32) for r in sample])
+    y = np.array([posterior.get(r.votes, 0.5) for r in sample], np.float32)
     weights, bias, speed, bias_speed = np.zeros(FEATURES, np.float32), 0.0, np.zeros(FEATURES, np.float32), 0.0
     for _ in range(400):
         error = y - 1 / (1 + np.exp(-np.clip(x @ weights + bias, -50, 50)))

@@ -168,6 +168,15 @@ def test_pattern_spans_equal_a_plain_search_and_random_strings_are_added(spark,
     assert odd.count() == 10 and odd.where("text is null").count() == 1
 
 
+def test_thousands_of_secrets_in_one_text(spark):
+    # All credentials are made up for this test.
+    text = " é😀 ".join(f"token=abcdefgh{i}" for i in range(5_000))
+    found = secrets.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string"), "text", [0.0] * secrets.SYMBOLS**2)
+    row = found.withColumn("whole", F.col("text")).transform(lambda df: secrets.redact(df, "text")).first()
+    assert [tuple(s) for s in row.secrets] == expected_spans(row.whole)
+    assert row.text == " é😀 ".join(["[secret]"] * 5_000)
+
+
 def test_dated_paths_and_long_numbers_are_no_secrets(spark):
     # All texts and keys are made up for this test. The documents that train the models have no digit.
     draw = random.Random(2)
@@ -200,6 +209,11 @@ def test_classifier_learns_junk_without_labels(spark, odd_docs):
     scored = quality.score_quality(df, "text", quality.fit_quality(df, "doc_id", "text")).collect()
     right = sum((r.clean < quality.KEEP_FROM) == r.junk for r in scored)
     assert right >= 0.97 * len(docs)
+    # Junk that starts after 25,000 characters counts as well. Long texts need many different words to look clean.
+    many = lambda: " ".join("".join(draw.choice(["the", "ra", "li", "on", "te", "mi"]) for _ in range(draw.randrange(4, 8))) for _ in range(2_500))
+    late = spark.createDataFrame([(1_000 + i, many() + (" ### | " * 9_000 if i % 4 == 0 else ""), i % 4 == 0) for i in range(80)], df.schema)
+    judged = quality.score_quality(late, "text", quality.fit_quality(late.unionByName(df), "doc_id", "text")).collect()
+    assert sum((r.clean < quality.KEEP_FROM) == r.junk for r in judged) >= 0.97 * len(judged)
     odd = quality.score_quality(odd_docs, "text", quality.fit_quality(odd_docs, "doc_id", "text"))
     assert {r.doc_id for r in odd.where("clean = 0").collect()} >= {1, 2, 3}
     assert quality.score_quality(odd_docs.limit(0), "text", quality.fit_quality(odd_docs.limit(0), "doc_id", "text")).count() == 0
