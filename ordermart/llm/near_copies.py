@@ -3,10 +3,11 @@
 N-grams are hashed into groups. Two sets that are similar enough differ in
 fewer n-grams than there are groups, so at least one group is the same in
 both; such groups bring possible partners together, and no link is lost. Each
-set is also a point, its number of n-grams per group. The sum of the smaller
-coordinates of two points bounds their sets' overlap, and so does the sum
-over the largest coordinates of a tree node for all points below it. Every
-pair must pass the bound before its texts are fetched and compared in full.
+set is also a point: whether its number of n-grams is odd, for many small
+groups. Two sets differ in at least as many n-grams as their points do in
+groups, and so do all sets below two tree nodes whose counts of odd groups lie
+apart. Every pair must pass this bound before its texts are fetched and
+compared in full.
 
 Equal sets are merged first. Then every set is compared with two partners
 only, and with two more from clusters other than its own, which joins large
@@ -87,6 +88,10 @@ class Similarity:
     def linked(self, common, a, b):
         return 100 * common >= self.per_cent * (a + b - common)
 
+    def near(self, differ, a, b):
+        """Whether sets of ``a`` and ``b`` n-grams may link if at least ``differ`` n-grams are in one of them only."""
+        return 100 * (a + b - differ) >= self.per_cent * (a + b + differ)
+
     def apart(self, most: int) -> int:
         """How many n-grams two linked sets of at most ``most`` may have for themselves."""
         return 2 * most * (100 - self.per_cent) // (100 + self.per_cent)
@@ -122,34 +127,47 @@ class Similarity:
 
 
 def point(grams: np.ndarray) -> np.ndarray:
-    """N-grams per group, for about four times fewer groups than n-grams."""
-    bits = max(3, int(len(grams)).bit_length() - 2)
-    return np.bincount((grams >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype(np.uint16)
+    """The number of n-grams, then one bit per group: whether it holds an odd number of them.
+
+    There are two to four times as many groups as n-grams, a power of two, so
+    that few n-grams hide each other and points of other sizes can be folded.
+    """
+    groups = max(64, 2 << len(grams).bit_length())
+    odd = np.bincount((grams & np.uint64(groups - 1)).astype(np.int64), minlength=groups) & 1
+    return np.concatenate([np.array([len(grams)], "<u8"), np.packbits(odd.astype(np.uint8)).view("<u8")])
+
+
+def _folded(points: list[np.ndarray]) -> np.ndarray:
+    """The bits of all points over the groups of the one with the fewest, a row each."""
+    words = min(map(len, points)) - 1
+    return np.stack([p[1:] if len(p) == words + 1 else np.bitwise_xor.reduce(p[1:].reshape(-1, words), axis=0) for p in points])
 
 
-def _possible(points: list[np.ndarray], sizes: np.ndarray, similar: Similarity) -> Iterator[tuple[int, int]]:
-    """Pairs of points whose summed smaller coordinates allow a link, through a tree of two levels.
+def _possible(points: list[np.ndarray], similar: Similarity) -> Iterator[tuple[int, int]]:
+    """Pairs of points that differ in few enough groups for a link, through a tree of two levels.
 
     Points are taken in the order of their sizes, so the nodes' sizes rule
     out most nodes before any coordinates are compared.
     """
+    sizes = np.array([p[0] for p in points], np.int64)
     order = np.argsort(sizes, kind="stable")
-    groups = min(len(p) for p in points)
-    flat = np.stack([p.reshape(groups, -1).sum(axis=1, dtype=np.int64) for p in (points[i] for i in order)])
-    sizes = sizes[order]
+    flat, sizes = _folded(points)[order], sizes[order]
     nodes = range(0, len(order), NODE)
-    tops = np.stack([flat[n : n + NODE].max(axis=0) for n in nodes])
+    if len(nodes) > 1:
+        counts = np.bitwise_count(flat).astype(np.int64)
+        least, most = (np.stack([pick(counts[n : n + NODE], axis=0) for n in nodes]) for pick in (np.min, np.max))
     for i, n in enumerate(nodes):
-        smallest = sizes[n]
+        last = min(n + NODE, len(sizes))
         for j, m in enumerate(nodes[i:], i):
-            if sizes[min(n + NODE, len(sizes)) - 1] * 100 < similar.per_cent * sizes[m]:
+            if sizes[last - 1] * 100 < similar.per_cent * sizes[m]:
                 break
-            if j > i and not similar.linked(np.minimum(tops[i], tops[j]).sum(), smallest, sizes[m]):
+            largest = sizes[min(m + NODE, len(sizes)) - 1]
+            if j > i and not similar.near(np.maximum(np.maximum(least[i] - most[j], least[j] - most[i]), 0).sum(), sizes[last - 1], largest):
                 continue
-            for a in range(n, min(n + NODE, len(sizes))):
+            for a in range(n, last):
                 first = max(m, a + 1)
-                common = np.minimum(flat[a], flat[first : m + NODE]).sum(axis=1)
-                for b in np.flatnonzero(similar.linked(common, sizes[a], sizes[first : m + NODE])):
+                differ = np.bitwise_count(flat[a] ^ flat[first : m + NODE]).sum(axis=1, dtype=np.int64)
+                for b in np.flatnonzero(similar.near(differ, sizes[a], sizes[first : m + NODE])):
                     yield order[a], order[first + b]
 
 
@@ -160,10 +178,8 @@ def _search_keys(similar: Similarity):
         if len(rows) < 2:
             return []
         ids, roots, blocks = (np.array([r[i] for r in rows]) for i in (0, 1, 2))
-        points = [np.frombuffer(r[3], "<u2") for r in rows]
-        sizes = np.array([int(p.sum(dtype=np.int64)) for p in points])
         one_block = rows[0][4]
-        found = _possible(points, sizes, similar)
+        found = _possible([np.frombuffer(r[3], "<u8") for r in rows], similar)
         return [(ids[a], ids[b]) for a, b in found if roots[a] != roots[b] and (one_block or blocks[a] != blocks[b])]
 
     def out(found: list[tuple[int, int]]) -> pa.RecordBatch:
@@ -173,11 +189,11 @@ def _search_keys(similar: Similarity):
         group, rows = None, []
         for batch in batches:
             found = []
-            for key, low, high, node, root, block, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            for key, low, high, node, root, block, bits in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if (key, low, high) != group:
                     found += pairs(rows)
                     group, rows = (key, low, high), []
-                rows.append((node, root, block, counts, low == high))
+                rows.append((node, root, block, bits, low == high))
             yield out(found)
         yield out(pairs(rows))
 
@@ -207,15 +223,15 @@ def _sketch(words: int, similar: Similarity):
 
 
 def _points(words: int):
-    """Each text as (node, counts, text): its point beside it."""
+    """Each text as (node, point, text)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingle = Shingler(words)
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 part = batch.slice(at, 512)
-                counts = [point(shingle(t)).tobytes() for t in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(counts, pa.binary()), part.column(1)], ["node", "counts", "text"])
+                points = [point(shingle(t)).tobytes() for t in part.column(1).to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(points, pa.binary()), part.column(1)], ["node", "point", "text"])
 
     return run
 
@@ -225,16 +241,15 @@ def _kept(batch: pa.RecordBatch, linked: list[bool]) -> pa.RecordBatch:
 
 
 def _bound(similar: Similarity):
-    """Pairs (a, b, counts of a, counts of b) whose points allow a link."""
+    """Pairs (a, b, point of a, point of b) whose points allow a link."""
 
     def allowed(a: np.ndarray, b: np.ndarray) -> bool:
-        groups = min(len(a), len(b))
-        a, b = (p.reshape(groups, -1).sum(axis=1, dtype=np.int64) for p in (a, b))
-        return bool(similar.linked(np.minimum(a, b).sum(), a.sum(), b.sum()))
+        bits_a, bits_b = _folded([a, b])
+        return bool(similar.near(int(np.bitwise_count(bits_a ^ bits_b).sum()), int(a[0]), int(b[0])))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points = ([np.frombuffer(p, "<u2") for p in batch.column(c).to_pylist()] for c in (2, 3))
+            points = ([np.frombuffer(p, "<u8") for p in batch.column(c).to_pylist()] for c in (2, 3))
             yield _kept(batch, [allowed(a, b) for a, b in zip(*points, strict=True)])
 
     return run
@@ -285,7 +300,7 @@ def near_copies(docs: DataFrame, key: str, text: str, words: int = 5, per_cent:
     involved = met.select("node").distinct()
     # One text per node, before its point is worked out, so that only texts are shuffled.
     once = texts.join(involved, "node", "left_semi").dropDuplicates(["node"])
-    sets = work.write("sets", once.mapInArrow(_points(words), "node long, counts binary, text string"))
+    sets = work.write("sets", once.mapInArrow(_points(words), "node long, point binary, text string"))
 
     def verified(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs that link. Only those that pass the bound of their points are compared in full."""
@@ -295,7 +310,7 @@ def near_copies(docs: DataFrame, key: str, text: str, words: int = 5, per_cent:
                 rows = rows.join(sets.select(F.col("node").alias(end), F.col(column).alias(f"{column}_{end}")), end)
             return rows.select("a", "b", f"{column}_a", f"{column}_b")
 
-        possible = work.write(f"{name}_possible", beside(pairs, "counts").mapInArrow(_bound(similar), "a long, b long"))
+        possible = work.write(f"{name}_possible", beside(pairs, "point").mapInArrow(_bound(similar), "a long, b long"))
         found = work.write(name, beside(possible, "text").mapInArrow(_compare(words, similar), "a long, b long"))
         work.remove(f"{name}_possible")
         return found
@@ -344,8 +359,8 @@ def near_copies(docs: DataFrame, key: str, text: str, words: int = 5, per_cent:
         still_apart(links, "next")
         .withColumns({"block": own, "other": F.explode(F.sequence(F.lit(0), blocks - 1))})
         .select("code", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "node", "root", "block")
-        .join(sets.select("node", "counts"), "node")
-        .select("code", "low", "high", "node", "root", "block", "counts")
+        .join(sets.select("node", "point"), "node")
+        .select("code", "low", "high", "node", "root", "block", "point")
     )
     grouped = spread.repartition("code", "low", "high").sortWithinPartitions("code", "low", "high")
     second = work.write("second", grouped.mapInArrow(_search_keys(similar), "a long, b long").distinct())

@@ -4,6 +4,7 @@ import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 
 from ordermart.llm import mixing, near_copies, quality, secrets, sharding
@@ -124,6 +125,20 @@ def test_near_copies_equal_a_comparison_of_all_pairs(spark, words, per_cent):
     assert {tuple(r) for r in got.collect()} == expected_groups(docs, words, per_cent)
 
 
+@pytest.mark.parametrize("size", [40, 300, 2500])
+def test_points_let_only_near_links_through(size):
+    draw, similar = np.random.default_rng(7), near_copies.Similarity(80)
+    grams = lambda n: draw.integers(0, 1 << 64, n, np.uint64)
+    base = grams(size)
+    # Sets that share 97 % of one set link with each other; with 79 % they share about two thirds of all n-grams.
+    sets = [np.unique(np.concatenate([base[: size * share // 100], grams(size - size * share // 100)])) for share in [97] * 40 + [79] * 40]
+    found = {tuple(sorted(map(int, pair))) for pair in near_copies._possible([near_copies.point(s) for s in sets], similar)}
+    common = {(a, b): len(np.intersect1d(sets[a], sets[b])) for a, b in itertools.combinations(range(80), 2)}
+    linked = {pair for pair, n in common.items() if similar.linked(n, *(len(sets[i]) for i in pair))}
+    assert len(linked) == 40 * 39 // 2 and linked <= found
+    assert len(found - linked) <= len(common) // 50
+
+
 def test_near_copies_take_odd_rows(spark, odd_docs):
     got = {(r.doc_id, r.component_id) for r in near_copies.near_copies(odd_docs, "doc_id", "text").collect()}
     assert {(6, 6), (7, 6), (1, 1), (2, 2)} <= got and len(got) == 9
