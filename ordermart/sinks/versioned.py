@@ -11,9 +11,10 @@ record instead of overwriting each other.
 A keyed table is cut into buckets by a hash of its key, as partition folders
 of each commit. A commit is either a snapshot (all rows of some buckets) or a
 delta (upserted rows only). Reads apply the deltas since a bucket's last
-snapshot by key. A bucket that ``compact_every`` deltas have touched gets a
-new snapshot; buckets without changes are never rewritten. Who knows the keys
-in question reads only their buckets (``read_near``).
+snapshot by key. A bucket gets a new snapshot once ``compact_every`` deltas
+have touched it and they take a quarter of its snapshot's room, so rewriting
+costs no more than a few times what was sent. Who knows the keys in question
+reads only their rows (``read_near``).
 
 The log records the batch id of each commit, which lets loaders and stream
 sinks skip batches already applied. Storage is any folder Spark can write
@@ -34,6 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordermart.operators.joins import near_keys
 from ordermart.operators.upsert import upsert
 from ordermart.operators.versions import latest_per_key
 
@@ -44,6 +46,8 @@ SNAPSHOT = "snapshot"
 DELTA = "delta"
 # Buckets of a new keyed table. A large table needs enough for one bucket's rows to be cheap to rewrite.
 BUCKETS = 16
+# Deltas are merged into a bucket's snapshot when they take this part of its room.
+DELTA_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -74,6 +78,7 @@ class VersionedTable:
         self.compact_every = compact_every
         self.new_buckets = buckets if key else 1
         self._log: list[Commit] | None = None
+        self._sizes: dict[str, dict[int, int]] = {}
 
     # -- log -------------------------------------------------------------
     def refresh(self) -> None:
@@ -125,10 +130,13 @@ class VersionedTable:
 
     def buckets_of(self, rows: DataFrame) -> list[int]:
         """The buckets that hold the keys of ``rows``: at most as many numbers as the table has buckets."""
+        return list(self._rows_by_bucket(rows))
+
+    def _rows_by_bucket(self, rows: DataFrame) -> dict[int, int]:
         last = self.commits()[-1]
         schema = StructType.fromJson(json.loads(last.schema))
-        found = rows.select(self._bucket(self.key, schema, last.buckets).alias("bucket")).distinct().collect()
-        return sorted(r.bucket for r in found)
+        found = rows.groupBy(self._bucket(self.key, schema, last.buckets).alias("bucket")).agg(F.count(F.lit(1)).alias("rows"))
+        return {r.bucket: r.rows for r in found.orderBy("bucket").collect()}
 
     # -- reading ---------------------------------------------------------
     def _scan(self, commits: list[Commit]) -> DataFrame:
@@ -152,6 +160,12 @@ class VersionedTable:
 
     def read(self, version: int | None = None, buckets: list[int] | None = None) -> DataFrame:
         """The table as of ``version`` (default: the latest), or only some of its buckets."""
+        return self._read(version, buckets)
+
+    def _read(
+        self, version: int | None, buckets: list[int] | None, near: Callable[[DataFrame], DataFrame] = lambda rows: rows, near_sent: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """``near`` and ``near_sent`` pick stored and upserted rows before they are brought together by key."""
         commits = [c for c in self.commits() if version is None or c.version <= version]
         if not commits:
             raise FileNotFoundError(f"no committed version at {self.path}")
@@ -171,16 +185,24 @@ class VersionedTable:
         if stored is None:
             stored = self._scan(commits[-1:]).where(F.lit(False))
         sent = rows([later[b] for b in wanted], F.col("_commit") > F.get(starts, F.col("_bucket")))
+        stored = near(stored.select(*columns))
         if sent is None:
-            return stored.select(*columns)
+            return stored
         if self.key is None:
             raise ValueError("a table with delta commits needs a key")
-        newest = latest_per_key(sent.drop("_bucket"), self.key, ["_commit"])
-        return upsert(stored.select(*columns), newest.select(*columns), self.key)
+        newest = latest_per_key(near_sent(sent.drop("_bucket")), self.key, ["_commit"])
+        return upsert(stored, newest.select(*columns), self.key)
 
     def read_near(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """The buckets that hold the keys of ``rows``, and so every stored row with one of these keys."""
-        return self.read(version, self.buckets_of(rows))
+        """Every stored row with one of the keys of ``rows``, and possibly others. Only the buckets of these keys are read."""
+        buckets = self._rows_by_bucket(rows)
+        near = lambda stored: near_keys(stored, rows, self.key, sum(buckets.values()))
+        return self._read(version, list(buckets), near, near)
+
+    def read_where(self, rows: DataFrame, column: str, number: int, version: int | None = None) -> DataFrame:
+        """Every stored row whose ``column`` occurs in ``rows``, which are ``number`` rows, and possibly others."""
+        near = lambda stored: near_keys(stored, rows, [column], number)
+        return near(self._read(version, None, near))
 
     def read_commit(self, *versions: int) -> DataFrame:
         """Only the rows that these versions wrote."""
@@ -213,7 +235,7 @@ class VersionedTable:
         schema = df.schema.json()
         commit = Commit(version, kind, folder, batch_id, buckets, None if touched is None else tuple(touched), schema, note)
         if kind == DELTA:
-            touched = self._written_buckets(path)
+            touched = sorted(self._bucket_sizes(folder))
             commit = Commit(version, kind, folder, batch_id, buckets, tuple(touched), schema, note)
         values = (version, kind, folder, batch_id, buckets, touched, schema, note, dt.datetime.now(dt.timezone.utc))
         names = [c.split()[0] for c in COMMIT_SCHEMA.split(", ")]
@@ -222,13 +244,26 @@ class VersionedTable:
         self._log = commits + [commit]
         return version
 
-    def _written_buckets(self, path: str) -> list[int]:
-        """The buckets for which a commit has a folder."""
-        jvm = self.spark.sparkContext._jvm
-        folder = jvm.org.apache.hadoop.fs.Path(path)
-        found = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
-        names = [status.getPath().getName() for status in found]
-        return sorted(int(name.removeprefix("_bucket=")) for name in names if name.startswith("_bucket="))
+    def _bucket_sizes(self, folder: str) -> dict[int, int]:
+        """The bytes that a commit holds of each bucket it wrote."""
+        if folder not in self._sizes:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/data/_commit={folder}")
+            files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+            sizes: dict[int, int] = {}
+            while files.hasNext():
+                file = files.next()
+                place = file.getPath().getParent().getName()
+                if place.startswith("_bucket="):
+                    bucket = int(place.removeprefix("_bucket="))
+                    sizes[bucket] = sizes.get(bucket, 0) + file.getLen()
+            self._sizes[folder] = sizes
+        return self._sizes[folder]
+
+    def _due(self) -> list[int]:
+        """The buckets whose deltas are to be merged into a new snapshot."""
+        size = lambda commit, bucket: self._bucket_sizes(commit.folder).get(bucket, 0) if commit else 0
+        many = [(b, base, deltas) for b, (base, deltas) in enumerate(zip(*self._layers(self.commits()))) if len(deltas) >= self.compact_every]
+        return [b for b, base, deltas in many if sum(size(c, b) for c in deltas) >= DELTA_SHARE * size(base, b)]
 
     def replace(self, df: DataFrame, batch_id: int | None = None, note: str | None = None, accept: Callable[[], bool] | None = None) -> int | None:
         """Commit ``df`` as the whole table.
@@ -247,5 +282,5 @@ class VersionedTable:
             return self.replace(batch, batch_id, note)
         stored = StructType.fromJson(json.loads(self.commits()[-1].schema))
         version = self._commit(batch.select(*[F.col(f.name).cast(f.dataType) for f in stored]), DELTA, batch_id, note=note)
-        due = [b for b, deltas in enumerate(self._layers(self.commits())[1]) if len(deltas) >= self.compact_every]
+        due = self._due()
         return self._commit(self.read(buckets=due), SNAPSHOT, None, due) if due else version

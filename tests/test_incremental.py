@@ -102,6 +102,26 @@ def test_a_lookup_reads_only_the_buckets_of_its_keys(spark, scratch):
     assert "PartitionFilters: [(_bucket" in plan.replace("isnotnull(_bucket#", "(_bucket#") and near.count() < 300
 
 
+def test_a_lookup_filters_the_table_before_anything_is_shuffled(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/t", key="id", buckets=2)
+    table.replace(spark.range(1000).selectExpr("id", "if(id < 3, 'a', 'b') AS text"))
+    table.merge(spark.createDataFrame([(1, "c"), (5, "a")], SCHEMA), batch_id=1)
+    near = table.read_near(spark.createDataFrame([(1, ""), (7, "")], SCHEMA))
+    assert rows(near) == [(1, "c"), (7, "b")]
+    wanted = spark.createDataFrame([("a",)], "text string")
+    assert rows(table.read_where(wanted, "text", 1)) == [(0, "a"), (2, "a"), (5, "a")]
+    assert rows(table.read_where(wanted, "text", 1, version=0)) == [(0, "a"), (1, "a"), (2, "a")]
+
+
+def test_a_large_bucket_is_not_rewritten_for_a_few_small_deltas(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/t", key="id", compact_every=2, buckets=1)
+    table.replace(spark.range(20_000).selectExpr("id", "uuid() AS text"))
+    for batch in range(1, 5):
+        table.merge(spark.createDataFrame([(batch, "sent")], SCHEMA), batch_id=batch)
+    assert [c.kind for c in table.commits()] == ["snapshot"] + ["delta"] * 4
+    assert table.read().where("text = 'sent'").count() == 4 and table.read().count() == 20_000
+
+
 def test_validate_batch_checks_columns(spark):
     with pytest.raises(BatchRejected):
         validate_batch(spark.createDataFrame([(1, "a")], SCHEMA), "id", ["id", "other"])
