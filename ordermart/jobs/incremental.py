@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermart.operators.joins import near_keys
 from ordermart.operators.upsert import guard_keys, upsert, validate_batch
 from ordermart.plans import incremental as inc
 from ordermart.plans import staging as s
@@ -118,7 +119,7 @@ class StoredDimension:
             self.table.replace(changed, batch, note=mark)
             return self.table.read()
         version = self.table.version_of_batch(max(done))
-        known = self.table.read(version)
+        known = former = self.table.read(version)
         catalog, former_people = next(c for c in self.table.commits() if c.version == version).note.split(" ")
         kept = []
         if catalog == self.catalog:
@@ -127,13 +128,15 @@ class StoredDimension:
             touched = inc.touched_customers(before, sent)
             if former_people != self.people:
                 touched = touched.union(inc.new_or_renamed(self.customers, known))
-            # Spark broadcasts these keys while they are few, so the large tables are filtered in place, not shuffled.
+            # The large tables are filtered where they lie, by the keys in question, before anything is shuffled.
             touched = touched.distinct().persist()
-            orders = orders.join(touched, "customer_id", "left_semi").persist()
-            people = people.join(touched, "customer_id", "left_semi")
-            items = items.join(orders.select("order_id"), "order_id", "left_semi")
+            number = touched.count()
+            orders = self.orders.read_where(touched, "customer_id", number, self.orders.version_of_batch(batch)).persist()
+            people = near_keys(people, touched, ["customer_id"], number).join(touched, "customer_id", "left_semi")
+            items = near_keys(items, orders, ["order_id"], orders.count())
+            former = self.table.read_where(touched, "customer_id", number, version)
             kept = [touched, orders]
-        changed = inc.dimension_changes(known, people, orders, items, self.products, self.supplies)
+        changed = inc.dimension_changes(former, people, orders, items, self.products, self.supplies)
         if batch < max(self.table.applied_batches()):
             return upsert(known, changed, "customer_id")
         self.table.merge(changed, batch, note=mark)
