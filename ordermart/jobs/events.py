@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermart.functions import utc_wall_time
 from ordermart.plans import events as e
-from ordermart.plans.reports import order_events
+from ordermart.plans.reports import event_rows
 from ordermart.session import new_run_path
 from ordermart.sinks import VersionedTable, merge_newer
 from ordermart.sources import ShopSources
@@ -31,7 +31,8 @@ def apply_daily_events(spark: SparkSession, source_dir: str, table: VersionedTab
     cancellation stays as a marker, so an older change that arrives after it
     can't bring the order back. A run's inserted, replaced and cancelled
     orders are one commit, recorded under the run's day. Runs that are
-    committed are skipped, so a stopped load goes on where it ended.
+    committed are skipped, so a stopped load goes on where it ended. The merge
+    itself picks each order's latest event, so all orders are grouped once.
     """
     src = ShopSources(spark, source_dir)
     day = F.greatest(F.to_date(utc_wall_time("_synced_at")), F.lit(first + dt.timedelta(1)))
@@ -40,10 +41,10 @@ def apply_daily_events(spark: SparkSession, source_dir: str, table: VersionedTab
     days = [r.day for r in arrived.where(F.col("day") <= F.lit(last)).collect()]
     done = table.applied_batches()
     if run_number(first) not in done:
-        merge_newer(table, order_events(orders, changes.limit(0), cancellations.limit(0)), run_number(first), "id", e.EVENT_ORDER)
+        merge_newer(table, event_rows(orders, changes.limit(0), cancellations.limit(0)), run_number(first), "id", e.EVENT_ORDER)
     for today in days:
         if run_number(today) not in done:
-            sent = order_events(orders.limit(0), changes.where(day == F.lit(today)), cancellations.where(day == F.lit(today)))
+            sent = event_rows(orders.limit(0), changes.where(day == F.lit(today)), cancellations.where(day == F.lit(today)))
             merge_newer(table, sent, run_number(today), "id", e.EVENT_ORDER)
     return [first, *days]
 

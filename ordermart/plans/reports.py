@@ -450,19 +450,26 @@ def store_supply_usage(orders: DataFrame, items: DataFrame, supplies: DataFrame)
     )
 
 
-def order_events(orders: DataFrame, changes: DataFrame, cancellations: DataFrame) -> DataFrame:
-    """What happened to each order, one event per order id and sync time.
+def event_rows(orders: DataFrame, changes: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """Everything that was sent about orders, repeats included.
 
     ``source`` is 0 for a replicated order, 1 for a change and 2 for a
-    cancellation, which has no order values. At the same time a cancellation
-    beats a change, a change beats the order, and the last change wins.
+    cancellation, which has no order values.
     """
     values = ["id", "customer", "ordered_at", "store_id", "subtotal", "tax_paid", "order_total", "_synced_at"]
     first = orders.select(*values, F.lit(0).alias("source"), F.lit(0).cast("bigint").alias("change_id"))
     changed = changes.select(*values, F.lit(1).alias("source"), "change_id")
     cancelled = cancellations.select("id", "_synced_at", F.lit(2).alias("source"), F.lit(0).cast("bigint").alias("change_id"))
-    events = first.unionByName(changed).unionByName(cancelled, allowMissingColumns=True)
-    return latest_per_key(events, ["id", "_synced_at"], ["source", "change_id"])
+    return first.unionByName(changed).unionByName(cancelled, allowMissingColumns=True)
+
+
+def order_events(orders: DataFrame, changes: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """What happened to each order, one event per order id and sync time.
+
+    At the same time a cancellation beats a change, a change beats the order,
+    and the last change wins.
+    """
+    return latest_per_key(event_rows(orders, changes, cancellations), ["id", "_synced_at"], ["source", "change_id"])
 
 
 def order_history(orders: DataFrame, changes: DataFrame, cancellations: DataFrame) -> DataFrame:

@@ -21,6 +21,14 @@ def test_orders_after_cancellations_resume_after_a_stop(spark, scratch):
     assert batches == sorted(set(batches)) and len(batches) > 20
 
 
+def test_the_first_load_shuffles_all_orders_once_to_find_their_latest_events(spark, scratch, monkeypatch):
+    merged = []
+    monkeypatch.setattr(VersionedTable, "merge", lambda table, rows, **_: merged.append(rows))
+    je.apply_daily_events(spark, sf_dir("odd"), VersionedTable(spark, f"{scratch}/t", key="id"), last=je.FIRST_RUN)
+    plans = [rows._jdf.queryExecution().executedPlan().toString() for rows in merged]
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1]
+
+
 def test_the_order_of_events_does_not_matter(spark, scratch):
     folder = sf_dir("odd")
     tables = [spark.read.parquet(f"{folder}/{t}.parquet") for t in ("shop_orders", "shop_order_changes", "shop_order_cancellations")]
