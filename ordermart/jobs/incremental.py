@@ -131,7 +131,8 @@ class StoredDimension:
             # The large tables are filtered where they lie, by the keys in question, before anything is shuffled.
             touched = touched.distinct().persist()
             number = touched.count()
-            orders = self.orders.read_where(touched, "customer_id", number, self.orders.version_of_batch(batch)).persist()
+            orders = self.orders.read_where(touched, "customer_id", number, self.orders.version_of_batch(batch))
+            orders = orders.select("order_id", "customer_id", "ordered_at", "order_total").persist()
             people = near_keys(people, touched, ["customer_id"], number).join(touched, "customer_id", "left_semi")
             items = near_keys(items, orders, ["order_id"], orders.count())
             former = self.table.read_where(touched, "customer_id", number, version)

@@ -88,9 +88,13 @@ def dimension_changes(
 ) -> DataFrame:
     """The rows of the customer dimension for ``customers`` that differ from ``dim``, one per customer.
 
-    ``orders`` and ``items`` may be limited to those of the customers.
+    ``orders`` has one row per order id. It and ``items`` may be limited to
+    those of the customers. Told that ids don't repeat, Spark leaves out the
+    join that only adds order columns to the items, as none of them is read
+    here: it sums the items of an order before it shuffles them.
     """
-    fresh = m.dim_customers(one_per_customer(customers), orders, m.int_order_items(items, orders, products, supplies))
+    once = orders.dropDuplicates(["order_id"])
+    fresh = m.dim_customers(one_per_customer(customers), orders, m.int_order_items(items, once, products, supplies))
     if dim is None:
         return fresh
     known = dim.select(F.struct(*fresh.columns).alias("_known"))

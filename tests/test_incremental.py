@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ordermart.jobs import incremental as ji
 from ordermart.operators.upsert import BatchRejected, guard_keys, upsert, validate_batch
+from ordermart.plans import incremental as inc
 from ordermart.sinks import VersionedTable, incremental_load, small_incremental
 
 SCHEMA = "id int, text string"
@@ -166,6 +167,13 @@ def test_dimension_after_changes_matches_full_rebuild(spark, scratch):
     assert_same_rows(got, ji.dim_after_changes_sql(6), folder)
 
 
+def test_the_dimension_reads_the_keyed_orders_once(spark, scratch):
+    stored = ji.StoredDimension(spark, sf_dir("odd"), f"{scratch}/dim")
+    changed = inc.dimension_changes(None, stored.customers, stored.orders_after(0), stored.items, stored.products, stored.supplies)
+    plan = changed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(f"{scratch}/dim/orders") == 1
+
+
 def test_earlier_batch_of_a_later_table(spark, scratch):
     folder = sf_dir("odd")
     ji.orders_incremental_load(spark, folder, last_batch=9, target=f"{scratch}/load")
