@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from conftest import assert_same_rows, normalize, sf_dir
+from fixtures import raw_tables
+from pyspark.sql import functions as F
 
 from ordermart.jobs import events as je
 from ordermart.sinks import VersionedTable, merge_newer
@@ -22,11 +24,17 @@ def test_orders_after_cancellations_resume_after_a_stop(spark, scratch):
 
 
 def test_the_first_load_shuffles_all_orders_once_to_find_their_latest_events(spark, scratch, monkeypatch):
+    sent = lambda day: raw_tables(spark)["orders"].withColumn("_synced_at", F.lit(f"2026-01-0{day} 00:00:00").cast("timestamp"))
+    orders, none = sent(1).union(sent(2)), sent(1).limit(0)
+    orders.write.parquet(f"{scratch}/shop_orders.parquet")
+    none.withColumn("change_id", F.lit(1).cast("bigint")).write.parquet(f"{scratch}/shop_order_changes.parquet")
+    none.select("id", "_synced_at").write.parquet(f"{scratch}/shop_order_cancellations.parquet")
     merged = []
     monkeypatch.setattr(VersionedTable, "merge", lambda table, rows, **_: merged.append(rows))
-    je.apply_daily_events(spark, sf_dir("odd"), VersionedTable(spark, f"{scratch}/t", key="id"), last=je.FIRST_RUN)
+    je.apply_daily_events(spark, scratch, VersionedTable(spark, f"{scratch}/t", key="id"), last=je.FIRST_RUN)
     plans = [rows._jdf.queryExecution().executedPlan().toString() for rows in merged]
     assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1]
+    assert normalize(merged[0].select(*orders.columns).collect()) == normalize(sent(2).collect())
 
 
 def test_the_order_of_events_does_not_matter(spark, scratch):

@@ -7,6 +7,7 @@ import uuid
 
 import pytest
 from conftest import assert_same_rows, duck, normalize, sf_dir
+from fixtures import ORDERS, raw_tables
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from ordermart.jobs import incremental as ji
 from ordermart.operators.upsert import BatchRejected, guard_keys, upsert, validate_batch
 from ordermart.plans import incremental as inc
+from ordermart.plans import staging as s
 from ordermart.sinks import VersionedTable, incremental_load, small_incremental
 
 SCHEMA = "id int, text string"
@@ -167,11 +169,15 @@ def test_dimension_after_changes_matches_full_rebuild(spark, scratch):
     assert_same_rows(got, ji.dim_after_changes_sql(6), folder)
 
 
-def test_the_dimension_reads_the_keyed_orders_once(spark, scratch):
-    stored = ji.StoredDimension(spark, sf_dir("odd"), f"{scratch}/dim")
-    changed = inc.dimension_changes(None, stored.customers, stored.orders_after(0), stored.items, stored.products, stored.supplies)
-    plan = changed._jdf.queryExecution().executedPlan().toString()
-    assert plan.count(f"{scratch}/dim/orders") == 1
+def test_the_dimension_reads_the_keyed_orders_once(spark):
+    raw = raw_tables(spark)
+    columns = "order_id string, customer_id string, ordered_at timestamp_ntz, store_id string, subtotal bigint, tax_paid bigint, order_total bigint"
+    orders = spark.createDataFrame(ORDERS, columns)
+    others = [stage(raw[name]) for stage, name in ((s.stg_order_items, "items"), (s.stg_products, "products"), (s.stg_supplies, "supplies"))]
+    changed = inc.dimension_changes(None, s.stg_customers(raw["customers"]), orders, *others)
+    assert changed._jdf.queryExecution().executedPlan().toString().count("ExistingRDD[order_id") == 1
+    spent = {r.customer_id: (r.lifetime_spend_pretax, r.lifetime_spend) for r in changed.collect()}
+    assert spent == {"c1": (1300, 2310), "c2": (600, 2970), "c3": (None, 110), "c4": (None, None)}
 
 
 def test_earlier_batch_of_a_later_table(spark, scratch):
